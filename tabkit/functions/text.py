@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY_TOKENS = F.expr("CAST(array() AS array<string>)")
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -26,6 +25,6 @@ def split_tokens(line: Column) -> Column:
     right_trimmed = F.rtrim(text, F.lit(" "))
     return (
         F.when(F.instr(text, " ") == 0, F.array(text))
-        .when(right_trimmed == "", _EMPTY_TOKENS)
+        .when(right_trimmed == "", F.array().cast("array<string>"))
         .otherwise(F.split(right_trimmed, " ", -1))
     )

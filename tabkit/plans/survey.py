@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tabkit.functions.flags import any_flag_set, flag_set
 from tabkit.operators.aggregates import group_count, value_counts
@@ -30,12 +30,15 @@ SCREENING_COLUMNS = [
     "heart_failure", "hypertension", "coronary", "cancer", "diabetes", "hiv",
     "fever", "sore_throat", "headache", "cough", "short_breath", "diarrhea", "travelled",
 ]
-SCREENING_SCHEMA = StructType.fromDDL(
-    "response_id bigint, submitted_at timestamp, received_at timestamp, name string, age int, "
-    "sex string, clinic string, contact string, heart_failure string, hypertension string, "
-    "coronary string, cancer string, diabetes string, hiv string, fever string, "
-    "sore_throat string, headache string, cough string, short_breath string, "
-    "diarrhea string, travelled string"
+SCREENING_SCHEMA = StructType(
+    [
+        StructField("response_id", LongType()),
+        StructField("submitted_at", TimestampType()),
+        StructField("received_at", TimestampType()),
+        StructField("name", StringType()),
+        StructField("age", IntegerType()),
+        *[StructField(c, StringType()) for c in SCREENING_COLUMNS[5:]],
+    ]
 )
 RISK_CONDITIONS = ["heart_failure", "hypertension", "coronary", "cancer", "diabetes", "hiv"]
 SYMPTOMS = ["fever", "sore_throat", "headache", "cough", "short_breath", "diarrhea"]

@@ -1,0 +1,27 @@
+"""Every job that has reference SQL returns the same rows as that SQL in DuckDB."""
+
+import pytest
+
+from tabkit.plans import colic, reference_sql, reference_sql_names, survey, wordcount
+from tests.compare import assert_same_rows
+
+JOBS = {}
+for module in (survey, colic, wordcount):
+    for name in reference_sql_names():
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, tables_mid, name):
+    assert_same_rows(JOBS[name](spark, tables_mid), tables_mid, reference_sql(name))
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(reference_sql_names()) <= set(JOBS) | set(_other_jobs())
+
+
+def _other_jobs():
+    from tabkit.plans import classify
+
+    return [n for n in reference_sql_names() if hasattr(classify, n)]
