@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+COMMITTED = "_COMMITTED"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -64,7 +65,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def latest_version(spark: SparkSession, target: str) -> str | None:
     """The newest complete version folder under ``target`` (one holding a ``_SUCCESS``
-    or ``metadata`` marker), or None when there is none."""
+    or ``_COMMITTED`` marker), or None when there is none."""
     hpath, fs = _hadoop_path(spark, target)
     if not fs.exists(hpath):
         return None
@@ -76,8 +77,14 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
         if not name.startswith("v"):
             continue
         folder = f"{target.rstrip('/')}/{name}"
-        for marker in ("_SUCCESS", "metadata"):
+        for marker in ("_SUCCESS", COMMITTED):
             mpath, _ = _hadoop_path(spark, f"{folder}/{marker}")
             if fs.exists(mpath):
                 return folder
     return None
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Mark a version folder complete, once everything in it has been written."""
+    hpath, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{COMMITTED}")
+    fs.create(hpath, False).close()

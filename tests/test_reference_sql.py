@@ -2,14 +2,11 @@
 
 import pytest
 
-from tabkit.plans import colic, reference_sql, reference_sql_names, survey, wordcount
+from tabkit.plans import classify, colic, reference_sql, reference_sql_names, survey, wordcount
 from tests.compare import assert_same_rows
 
-JOBS = {}
-for module in (survey, colic, wordcount):
-    for name in reference_sql_names():
-        if hasattr(module, name):
-            JOBS[name] = getattr(module, name)
+MODULES = (survey, colic, wordcount, classify)
+JOBS = {name: getattr(m, name) for name in reference_sql_names() for m in MODULES if hasattr(m, name)}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -18,10 +15,4 @@ def test_job_matches_reference_sql(spark, tables_mid, name):
 
 
 def test_every_reference_sql_has_a_job():
-    assert set(reference_sql_names()) <= set(JOBS) | set(_other_jobs())
-
-
-def _other_jobs():
-    from tabkit.plans import classify
-
-    return [n for n in reference_sql_names() if hasattr(classify, n)]
+    assert set(reference_sql_names()) == set(JOBS)
