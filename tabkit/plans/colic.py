@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabkit.functions.casts import decimal_or_null, integer_or_null
 from tabkit.functions.names import snake_names
+from tabkit.functions.text import strip_one_cr
 from tabkit.operators.aggregates import group_count
 from tabkit.operators.cleaning import complete_rows, missing_profile
 from tabkit.operators.ordering import preview
@@ -95,6 +96,24 @@ def removal_counts(records: DataFrame) -> DataFrame:
     )
 
 
+# Why a raw line yields no labeled row, checked in this order.
+DROP_EMPTY = "empty"
+DROP_OUTCOME = "outcome"
+DROP_TEMPERATURE = "temperature"
+
+
+def with_drop_reason(lines: DataFrame, *, line_col: str = "line", keep=("line_id",)) -> DataFrame:
+    """Every raw line parsed, with ``drop_reason``: why :func:`labeled_rows` drops it
+    (empty line, outcome not 1 or 2, temperature not a number), null when kept."""
+    records = parse_record_lines(lines, line_col=line_col, keep=(*keep, line_col), drop_empty=False)
+    reason = (
+        F.when(strip_one_cr(F.col(line_col)) == "", F.lit(DROP_EMPTY))
+        .when(~outcome_kept(), F.lit(DROP_OUTCOME))
+        .when(decimal_or_null(F.col(TEMPERATURE)).isNull(), F.lit(DROP_TEMPERATURE))
+    )
+    return records.withColumn("drop_reason", reason)
+
+
 def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, RECORD_LINES)
     return parse_record_lines(lines, keep=("line_id",))

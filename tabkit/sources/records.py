@@ -47,15 +47,19 @@ def parse_record_lines(
     line_col: str = "line",
     names=RECORD_FIELDS,
     keep=("line_id",),
+    drop_empty: bool = True,
 ) -> DataFrame:
     """Parse a DataFrame of raw record lines into one string column per field.
 
     ``keep`` lists columns of ``lines`` carried in front of the fields.  A line that
-    is empty after removing one trailing CR gives no record.
+    is empty after removing one trailing CR gives no record, unless ``drop_empty``
+    is false, in which case it gives a record with every field null.
     """
     columns = snake_names(names)
     text = strip_one_cr(F.col(line_col))
-    split = lines.select(*keep, text.alias("_text")).filter(F.col("_text") != "")
+    split = lines.select(*keep, text.alias("_text"))
+    if drop_empty:
+        split = split.filter(F.col("_text") != "")
     split = split.select(*keep, F.split(F.col("_text"), " ", -1).alias("_parts"))
     return split.select(
         *keep, *[_field(F.col("_parts"), i + 1).alias(c) for i, c in enumerate(columns)]

@@ -2,10 +2,10 @@
 
 import pytest
 
-from tabkit.plans import classify, colic, reference_sql, reference_sql_names, survey, wordcount
+from tabkit.plans import classify, colic, files, reference_sql, reference_sql_names, survey, wordcount
 from tests.compare import assert_same_rows
 
-MODULES = (survey, colic, wordcount, classify)
+MODULES = (survey, colic, wordcount, classify, files)
 JOBS = {name: getattr(m, name) for name in reference_sql_names() for m in MODULES if hasattr(m, name)}
 
 
