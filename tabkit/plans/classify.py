@@ -112,7 +112,7 @@ def tune(
             )
 
         with ThreadPoolExecutor(max_workers=len(step_sizes)) as pool:
-            aucs = list(pool.map(inheritable_thread_target(evaluate), step_sizes))
+            aucs = list(pool.map(inheritable_thread_target(spark)(evaluate), step_sizes))
     finally:
         fit_rows.unpersist()
         holdout_rows.unpersist()
