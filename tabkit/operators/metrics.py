@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _auc_and_counts(scored: DataFrame, label_col: str, score_col: str):
+    rows = scored.filter(F.col(label_col).isin(0.0, 1.0)).select(
+        F.col(score_col).cast("double").alias("score"), F.col(label_col).cast("double").alias("label")
+    )
+    # two small columns, read by the count and again by the evaluator
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = rows.agg(F.count_if(F.col("label") == 1.0).alias("p"), F.count_if(F.col("label") == 0.0).alias("n")).first()
+        positives, negatives = counts["p"], counts["n"]
+        if not positives or not negatives:
+            return None, positives, negatives
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0)
+        return float(evaluator.evaluate(rows)), positives, negatives
+    finally:
+        rows.unpersist()
+
+
 def roc_auc(scored: DataFrame, *, label_col: str, score_col: str) -> float | None:
     """Exact area under the ROC curve (no binning) of ``score_col`` against a 0/1
     label, ties counting one half; None when either class is absent.
 
     The evaluator sorts distinct scores across the cluster, so no single task sees
     every score."""
-    rows = scored.filter(F.col(label_col).isin(0.0, 1.0)).select(
-        F.col(score_col).cast("double").alias("score"), F.col(label_col).cast("double").alias("label")
-    )
-    counts = rows.agg(F.count_if(F.col("label") == 1.0).alias("p"), F.count_if(F.col("label") == 0.0).alias("n")).first()
-    if not counts["p"] or not counts["n"]:
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0)
-    return float(evaluator.evaluate(rows))
+    return _auc_and_counts(scored, label_col, score_col)[0]
 
 
 def auc_row(spark: SparkSession, scored: DataFrame, *, label_col: str, score_col: str) -> DataFrame:
     """One row: ``auc``, ``positives`` and ``negatives``."""
-    auc = roc_auc(scored, label_col=label_col, score_col=score_col)
-    counts = scored.agg(
-        F.count_if(F.col(label_col) == 1.0).alias("positives"),
-        F.count_if(F.col(label_col) == 0.0).alias("negatives"),
-    )
-    return counts.select(F.lit(auc).cast("double").alias("auc"), "positives", "negatives")
+    auc, positives, negatives = _auc_and_counts(scored, label_col, score_col)
+    return spark.createDataFrame([(auc, positives, negatives)], "auc double, positives bigint, negatives bigint")
 
 
 def accuracy(scored: DataFrame, *, label_col: str, prediction_col: str = "prediction") -> DataFrame:

@@ -74,6 +74,56 @@ def network_with_weights(
     return estimator.fit(train.select(features_col, label_col))
 
 
+def layer_weights(weights, layers=LAYERS):
+    """Split a weight vector into ``(matrix, biases)`` per layer, where ``matrix[j][i]``
+    is the weight from input *i* to output *j* (stored column-major)."""
+    weights = list(weights)
+    if len(weights) != weight_count(layers):
+        raise ValueError(f"expected {weight_count(layers)} weights, got {len(weights)}")
+    out, offset = [], 0
+    for n_in, n_out in zip(layers[:-1], layers[1:]):
+        block = weights[offset : offset + n_in * n_out]
+        matrix = [[block[i * n_out + j] for i in range(n_in)] for j in range(n_out)]
+        biases = weights[offset + n_in * n_out : offset + n_in * n_out + n_out]
+        out.append((matrix, biases))
+        offset += n_in * n_out + n_out
+    return out
+
+
+def score_with_weights(df: DataFrame, inputs, weights, *, layers=LAYERS, keep=()) -> DataFrame:
+    """Score ``df`` with a two-class network of given weights, as built-in column
+    expressions: ``keep`` columns, ``raw0``, ``raw1`` (last layer before softmax),
+    ``p0``, ``p1`` (softmax) and ``prediction`` (the larger probability, 0 on a tie).
+
+    Hidden layers are sigmoid.  Each layer is its own projection, so every unit is
+    computed once per row and the whole pass stays in generated code."""
+    if layers[-1] != 2:
+        raise ValueError("scoring columns are defined for two classes")
+    current = df.select(*keep, *[F.col(c).cast("double").alias(f"_a0_{i}") for i, c in enumerate(inputs)])
+    params = layer_weights(weights, layers)
+    for depth, (matrix, biases) in enumerate(params, start=1):
+        names = [f"_a{depth - 1}_{i}" for i in range(len(matrix[0]))]
+        units = []
+        for j, (row, bias) in enumerate(zip(matrix, biases)):
+            z = F.lit(float(bias))
+            for name, w in zip(names, row):
+                z = z + F.col(name) * F.lit(float(w))
+            last = depth == len(params)
+            units.append((z if last else 1.0 / (1.0 + F.exp(-z))).alias(f"_a{depth}_{j}"))
+        current = current.select(*keep, *units)
+    depth = len(params)
+    raw0, raw1 = F.col(f"_a{depth}_0"), F.col(f"_a{depth}_1")
+    top = F.greatest(raw0, raw1)
+    e0, e1 = F.exp(raw0 - top), F.exp(raw1 - top)
+    return current.select(
+        *keep,
+        raw0.alias("raw0"),
+        raw1.alias("raw1"),
+        (e0 / (e0 + e1)).alias("p0"),
+        (e1 / (e0 + e1)).alias("p1"),
+    ).withColumn("prediction", F.when(F.col("p1") > F.col("p0"), 1.0).otherwise(0.0))
+
+
 def score_columns(scored: DataFrame) -> list:
     """Raw scores, probabilities and the predicted index of a two-class network as
     plain double columns."""

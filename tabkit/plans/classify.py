@@ -34,7 +34,7 @@ from tabkit.operators.features import (
 )
 from tabkit.operators.metrics import accuracy as accuracy_of
 from tabkit.operators.metrics import auc_row, confusion_counts, roc_auc
-from tabkit.operators.network import LAYERS, MAX_ITER, SEED, STEP_SIZE, example_weights, network, network_with_weights, score_columns, weight_count
+from tabkit.operators.network import LAYERS, MAX_ITER, SEED, STEP_SIZE, example_weights, network, score_with_weights
 from tabkit.operators.splits import key_bucket
 from tabkit.plans.colic import LABEL, prepare_labeled, split_rows
 
@@ -276,23 +276,29 @@ def normalize_l1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(rows).select("line_id", scaled[0].alias("f1"), scaled[1].alias("f2"), scaled[2].alias("f3"))
 
 
-def _scored_with_weights(spark: SparkSession, tables_dir: str, weights=None):
-    rows, train, features = _fitted_features(spark, tables_dir)
-    featured = features.transform(rows)
-    net = network_with_weights(features.transform(train), weights or example_weights())
-    return net.transform(featured)
+def _scored_with_weights(spark: SparkSession, tables_dir: str, weights=None) -> DataFrame:
+    """Every prepared row scored by a network of given weights (by default
+    :func:`example_weights`), with ``is_train`` and ``label_idx``."""
+    rows, _, features = _fitted_features(spark, tables_dir)
+    from pyspark.ml.functions import vector_to_array
+
+    scaled = vector_to_array(F.col(FEATURES_SCALED))
+    featured = features.transform(rows).select(
+        "line_id", "is_train", LABEL_INDEX, *[scaled[i].alias(f"f{i + 1}") for i in range(LAYERS[0])]
+    )
+    return score_with_weights(
+        featured, [f"f{i + 1}" for i in range(LAYERS[0])], weights or example_weights(), keep=("line_id", "is_train", LABEL_INDEX)
+    )
 
 
 def mlp_predict(spark: SparkSession, tables_dir: str, weights=None) -> DataFrame:
     """Raw scores, probabilities and predicted index of every prepared row under a
-    network of given weights (by default :func:`example_weights`)."""
-    scored = _scored_with_weights(spark, tables_dir, weights)
-    return scored.select("line_id", *score_columns(scored))
+    network of given weights."""
+    return _scored_with_weights(spark, tables_dir, weights).select("line_id", "raw0", "raw1", "p0", "p1", "prediction")
 
 
 def _test_scored(spark: SparkSession, tables_dir: str, weights=None) -> DataFrame:
-    scored = _scored_with_weights(spark, tables_dir, weights).filter(~F.col("is_train"))
-    return scored.select(LABEL_INDEX, *score_columns(scored))
+    return _scored_with_weights(spark, tables_dir, weights).filter(~F.col("is_train"))
 
 
 def area_under_roc(spark: SparkSession, tables_dir: str, weights=None) -> DataFrame:

@@ -37,8 +37,9 @@ KINDS = ("data_file", "csv_file")
 
 
 def _field(parts, position: int):
+    """Field ``position`` (from 1) of a split line: null when absent, empty or ``?``."""
     value = F.try_element_at(parts, F.lit(position))
-    return F.when((value == "") | (value == MISSING), F.lit(None).cast("string")).otherwise(value)
+    return F.nullif(F.nullif(value, F.lit("")), F.lit(MISSING))
 
 
 def parse_record_lines(
@@ -61,9 +62,11 @@ def parse_record_lines(
     if drop_empty:
         split = split.filter(F.col("_text") != "")
     split = split.select(*keep, F.split(F.col("_text"), " ", -1).alias("_parts"))
-    return split.select(
-        *keep, *[_field(F.col("_parts"), i + 1).alias(c) for i, c in enumerate(columns)]
-    )
+    # The record comes out of a generator (one row per line): filters on its fields
+    # are not pushed below it and so never repeat the split, which keeps the
+    # generated code small enough to compile however many fields they test.
+    record = F.struct(*[_field(F.col("_parts"), i + 1).alias(c) for i, c in enumerate(columns)])
+    return split.select(*keep, F.explode(F.array(record)).alias("_record")).select(*keep, "_record.*")
 
 
 def read_record_file(spark: SparkSession, path: str, names=RECORD_FIELDS) -> DataFrame:

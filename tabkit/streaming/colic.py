@@ -17,7 +17,13 @@ def record_line_stream(spark: SparkSession, source: str, schema, *, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(source).select(*[f.name for f in _fields(schema)])
+
+
+def _fields(schema):
+    from pyspark.sql.types import StructType
+
+    return (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
 
 
 def start_record_ingest(

@@ -24,7 +24,7 @@ def start_word_count(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(source)
+    lines = reader.parquet(source).select("line")
     counts = lines.select(F.explode(split_tokens(F.col("line"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
