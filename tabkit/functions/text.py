@@ -6,10 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def strip_one_cr(line: Column) -> Column:
     """Remove one trailing carriage return, the remnant of a CR LF line break."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_tokens(line: Column) -> Column:
@@ -20,11 +19,14 @@ def split_tokens(line: Column) -> Column:
     every space and trailing empty tokens are dropped: ``'a  b'`` gives
     ``['a', '', 'b']``, ``' a'`` gives ``['', 'a']``, ``'a  '`` gives ``['a']`` and a
     line of spaces gives no token.  Tabs and no-break spaces do not split.
+
+    Evaluate it in a projection (not directly inside ``explode``) so that Spark
+    computes the shared parts once per line.
     """
     text = strip_one_cr(line)
-    right_trimmed = F.rtrim(text, F.lit(" "))
+    trimmed = F.rtrim(text, F.lit(" "))
     return (
-        F.when(F.instr(text, " ") == 0, F.array(text))
-        .when(right_trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(right_trimmed, " ", -1))
+        F.when(text == "", F.array(F.lit("")))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(F.split(trimmed, " ", -1))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabkit.functions.text import split_tokens
+from tabkit.operators.words import word_counts
 from tabkit.streaming.sinks import latest, start_update_log
 
 
@@ -25,9 +25,7 @@ def start_word_count(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(source).select("line")
-    counts = lines.select(F.explode(split_tokens(F.col("line"))).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    counts = word_counts(lines)
     return [start_update_log(counts, out, checkpoint, trigger=trigger)]
 
 
