@@ -36,7 +36,7 @@ from tabkit.operators.metrics import accuracy as accuracy_of
 from tabkit.operators.metrics import auc_row, confusion_counts, roc_auc
 from tabkit.operators.network import LAYERS, MAX_ITER, SEED, STEP_SIZE, example_weights, network, score_with_weights
 from tabkit.operators.splits import key_bucket
-from tabkit.plans.colic import LABEL, prepare_labeled, split_rows
+from tabkit.plans.colic import Preparation, load_records, prepare, prepare_labeled, split_rows
 
 # Step sizes tried when tuning the network.
 STEP_SIZES = (0.01, 0.001, 0.0015)
@@ -163,6 +163,7 @@ def kept_model(spark: SparkSession, home: str) -> PipelineModel | None:
 
 @dataclass
 class Classification:
+    preparation: Preparation
     tuning: Tuning
     model_path: str
     test_scored: DataFrame
@@ -170,8 +171,10 @@ class Classification:
 
 
 def classify(spark: SparkSession, tables_dir: str, step_sizes=STEP_SIZES) -> Classification:
-    """Prepare, split, tune, refit, keep the model and score the test rows."""
-    rows = split_prepared(spark, tables_dir)
+    """Prepare (with the preparation's diagnostics), split, tune, refit, keep the
+    model and score the test rows."""
+    preparation = prepare(load_records(spark, tables_dir))
+    rows = split_rows(preparation.prepared)
     train = rows.filter("is_train").drop("bucket", "is_train")
     test = rows.filter(~F.col("is_train")).drop("bucket", "is_train")
     tuning = tune(train, step_sizes)
@@ -200,7 +203,7 @@ def classify(spark: SparkSession, tables_dir: str, step_sizes=STEP_SIZES) -> Cla
         "rows",
         totals.select("accuracy").scalar().cast("double").alias("accuracy"),
     )
-    return Classification(tuning=tuning, model_path=path, test_scored=scored, confusion=confusion)
+    return Classification(preparation=preparation, tuning=tuning, model_path=path, test_scored=scored, confusion=confusion)
 
 
 def classify_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:

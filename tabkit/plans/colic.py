@@ -182,3 +182,31 @@ def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))
     total = counts.select(F.sum("rows")).scalar()
     return counts.select(LABEL, "rows", (F.col("rows") / total).cast("double").alias("share"))
+
+
+# Model features and the names the data set gives them.
+FEATURE_FIELDS = {"surgery": "surgery?", "age": "Age", "abdomen": "abdomen"}
+
+
+def outcome_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each category of the three model features among prepared rows: rows,
+    how many lived (label 1) and died (label 2), and the share that died.  A missing
+    value is the category ' ', as the model sees it.  One pass: the three features
+    are unpivoted and counted together."""
+    prepared = prepare_labeled(spark, tables_dir)
+    long = prepared.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("feature"), F.coalesce(F.col(c), F.lit(" ")).alias("category"), F.col(LABEL).alias("label"))
+                    for c, name in FEATURE_FIELDS.items()
+                ]
+            )
+        )
+    )
+    counts = long.groupBy("feature", "category").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1).alias("lived"),
+        F.count_if(F.col("label") == 2).alias("died"),
+    )
+    return counts.withColumn("died_share", (F.col("died") / F.col("rows")).cast("double"))

@@ -149,6 +149,14 @@ def load_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SCREENING)
 
 
+def load_export(spark: SparkSession, path: str, *, infer: bool = False) -> DataFrame:
+    """Read a survey export written as CSV with a header: under the declared column
+    types by default, or with inferred types (one extra pass) when ``infer``."""
+    from tabkit.sources.csv import read_csv
+
+    return read_csv(spark, path, schema=None if infer else SCREENING_SCHEMA)
+
+
 def _answers(spark: SparkSession, tables_dir: str) -> SurveyAnswers:
     return survey_questions(load_screening(spark, tables_dir))
 
@@ -250,3 +258,35 @@ def distinct_names_approx(spark: SparkSession, tables_dir: str, *, rsd: float =
         F.approx_count_distinct("name", rsd).cast("bigint").alias("distinct_estimate"),
     )
 
+
+
+def duplicate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response ids stored more than once, with their number of copies: the repeat
+    rate of the export before any deduplication."""
+    counts = group_count(load_screening(spark, tables_dir).select("response_id"), "response_id", count_col="copies")
+    return counts.filter(F.col("copies") > 1)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses per whole number of days between submission and arrival: how late
+    rows come, and so how long a stream must keep a day open."""
+    rows = load_screening(spark, tables_dir)
+    late = F.floor((F.unix_micros("received_at") - F.unix_micros("submitted_at")) / MICROS_PER_DAY).cast("int")
+    return group_count(rows.select(late.alias("days_late")), "days_late", count_col="responses")
+
+
+def people_by_normalized_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names (composed accents, single spaces, trimmed, lower case) that complete rows
+    file under more than one response id: likely one person answering several
+    times."""
+    from tabkit.functions.names_text import normalized_name
+
+    clean = complete_rows(load_screening(spark, tables_dir))
+    keyed = clean.select(normalized_name(F.col("name")).alias("normalized_name"), "response_id")
+    per_name = keyed.groupBy("normalized_name").agg(
+        F.count_distinct("response_id").alias("response_ids"), F.count(F.lit(1)).alias("rows")
+    )
+    return per_name.filter(F.col("response_ids") > 1)
