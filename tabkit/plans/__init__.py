@@ -4,12 +4,12 @@ tables and returns a DataFrame; lower-level builders take DataFrames."""
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The DuckDB SQL that states what query ``name`` returns, over tables registered
     as views under their own names; used to check the Spark jobs."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def query_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
