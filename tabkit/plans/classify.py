@@ -319,16 +319,16 @@ def confusion_matrix(spark: SparkSession, tables_dir: str, weights=None) -> Data
 def mlp_train(spark: SparkSession, tables_dir: str, step_size: float = STEP_SIZE) -> DataFrame:
     """Fit the network on the training rows; one row describing the fit."""
     rows = split_prepared(spark, tables_dir)
-    train = rows.filter("is_train")
-    model = fit_chain(train, step_size)
-    fitted = model.transform(train)
-    summary = accuracy_of(fitted, label_col=LABEL_INDEX)
+    train = _persisted(rows.filter("is_train"))
+    try:
+        model = chain(step_size).fit(train)
+        summary = accuracy_of(model.transform(train), label_col=LABEL_INDEX).first()
+    finally:
+        train.unpersist()
     net = network_of(model)
-    return summary.select(
-        F.lit(",".join(str(n) for n in net.getLayers())).alias("layers"),
-        F.lit(len(net.weights)).cast("int").alias("weights"),
-        F.col("rows").alias("train_rows"),
-        F.col("accuracy").alias("train_accuracy"),
+    return spark.createDataFrame(
+        [(",".join(str(n) for n in net.getLayers()), len(net.weights), summary["rows"], summary["accuracy"])],
+        "layers string, weights int, train_rows bigint, train_accuracy double",
     )
 
 
