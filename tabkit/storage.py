@@ -25,8 +25,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared working folder of this session: ``spark.checkpoint.dir``.
 
     Falls back to the context's checkpoint folder when one was set at run time.  A
-    local-mode session with neither gets a new temporary folder, set as both; on a
-    cluster that case is an error, since a machine-local folder is not shared.
+    local-mode session with neither gets a new temporary folder as its checkpoint
+    folder; on a cluster that case is an error, since a machine-local folder is not
+    shared.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(_CONF_KEY, None) or sc.getCheckpointDir()
@@ -34,11 +35,8 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CONF_KEY} to a shared folder for this cluster")
-    root = tempfile.mkdtemp(prefix="tabkit-")
-    sc.setCheckpointDir(root)
-    sc.getConf().set(_CONF_KEY, root)
-    spark.conf.set(_CONF_KEY, root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabkit-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:

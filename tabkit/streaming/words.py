@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabkit.operators.words import word_counts
 from tabkit.streaming.sinks import latest, start_update_log
