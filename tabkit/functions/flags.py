@@ -13,8 +13,10 @@ YES = "Si"
 
 
 def flag_set(column: str, value: str = YES) -> Column:
-    """True when the column holds exactly ``value``; false for any other text or null."""
-    return F.coalesce(F.col(column) == F.lit(value), F.lit(False))
+    """True when the column holds exactly ``value``, false for other text, null for
+    null.  Filters and ``count_if`` treat null as not set; a plain equality also
+    reaches the Parquet scan as a pushed filter."""
+    return F.col(column) == F.lit(value)
 
 
 def any_flag_set(columns, value: str = YES) -> Column:
@@ -23,4 +25,4 @@ def any_flag_set(columns, value: str = YES) -> Column:
 
 def all_equal(pairs: dict) -> Column:
     """True when every column equals its literal (null never matches)."""
-    return reduce(and_, [F.coalesce(F.col(c) == F.lit(v), F.lit(False)) for c, v in pairs.items()])
+    return reduce(and_, [F.col(c) == F.lit(v) for c, v in pairs.items()])

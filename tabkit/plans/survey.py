@@ -117,10 +117,12 @@ class SurveyAnswers:
     travellers_by_sex: DataFrame
 
 
-def survey_questions(loaded: DataFrame) -> SurveyAnswers:
+def survey_questions(loaded: DataFrame, complete: DataFrame | None = None) -> SurveyAnswers:
     """Build every survey answer from the loaded table (nothing runs until an answer
-    is used)."""
-    clean = complete_rows(loaded)
+    is used).  ``complete`` may supply the complete rows already computed (for
+    example a table written by :func:`write_answers`); otherwise they are derived
+    from ``loaded``."""
+    clean = complete if complete is not None else complete_rows(loaded)
     contacts = clean.filter(flag_set("contact"))
     women = clean.filter(diabetic_women(clean))
     return SurveyAnswers(
@@ -145,6 +147,38 @@ def survey_questions(loaded: DataFrame) -> SurveyAnswers:
     )
 
 
+ANSWER_TABLES = (
+    "report",
+    "rows_removed",
+    "shape",
+    "youngest_fifty",
+    "contact_names",
+    "contact_count",
+    "risk_condition_people",
+    "diabetic_women_ages",
+    "diabetic_women_mean_age",
+    "symptomatic_people",
+    "travellers_by_sex",
+)
+
+
+def write_answers(spark: SparkSession, loaded: DataFrame, folder: str) -> dict[str, str]:
+    """Write every survey answer as a Parquet table under ``folder`` (a new folder)
+    and return the path of each.
+
+    The complete rows are written once first.  Every later answer reads that table,
+    so it scans only the columns it uses instead of re-checking all 21 columns of
+    the input; the written table also ends the lineage back to the input."""
+    clean_path = f"{folder}/complete_rows"
+    complete_rows(loaded).write.parquet(clean_path)
+    answers = survey_questions(loaded, complete=spark.read.parquet(clean_path))
+    paths = {"complete_rows": clean_path}
+    for name in ANSWER_TABLES:
+        paths[name] = f"{folder}/{name}"
+        getattr(answers, name).write.parquet(paths[name])
+    return paths
+
+
 def load_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SCREENING)
 

@@ -16,3 +16,15 @@ def test_job_matches_query_sql(spark, tables_mid, name):
 
 def test_every_query_sql_has_a_job():
     assert set(query_sql_names()) == set(JOBS)
+
+
+def test_written_answers_equal_the_lazy_ones(spark, tables_mid):
+    from tabkit import storage
+
+    loaded = survey.load_screening(spark, tables_mid)
+    paths = survey.write_answers(spark, loaded, storage.fresh_folder(spark, "test", "answers"))
+    lazy = survey.survey_questions(loaded)
+    for name in survey.ANSWER_TABLES:
+        written = spark.read.parquet(paths[name])
+        expected = getattr(lazy, name)
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, name
