@@ -53,6 +53,16 @@ def split_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_rows(prepare_labeled(spark, tables_dir))
 
 
+def written_split(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Write split prepared rows once to a new folder in the shared working folder and
+    read them back.  Training reads them several times; from the written table each
+    read takes only the columns it needs and never parses the raw lines again, and
+    the lineage ends there, so a lost executor costs a re-read, not a re-parse."""
+    folder = storage.fresh_folder(spark, "work", "colic-split")
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def chain(step_size: float = STEP_SIZE, *, layers=LAYERS, max_iter: int = MAX_ITER, seed: int = SEED) -> Pipeline:
     """The whole chain: category text, indexers, feature vector, L1 scaling, network."""
     return Pipeline(stages=[*feature_stages(), network(layers=layers, step_size=step_size, max_iter=max_iter, seed=seed)])
@@ -173,7 +183,7 @@ def classify(spark: SparkSession, tables_dir: str, step_sizes=STEP_SIZES) -> Cla
     """Prepare (with the preparation's diagnostics), split, tune, refit, keep the
     model and score the test rows."""
     preparation = prepare(load_records(spark, tables_dir))
-    rows = split_rows(preparation.prepared)
+    rows = written_split(spark, split_rows(preparation.prepared))
     train = rows.filter("is_train").drop("bucket", "is_train")
     test = rows.filter(~F.col("is_train")).drop("bucket", "is_train")
     tuning = tune(train, step_sizes)
@@ -213,7 +223,7 @@ def classify_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation AUC of each step size and the one chosen; the chosen candidate is
     refitted on all training rows and kept."""
-    rows = split_prepared(spark, tables_dir)
+    rows = written_split(spark, split_prepared(spark, tables_dir))
     train = rows.filter("is_train").drop("bucket", "is_train")
     tuning = tune(train)
     keep_model(spark, tuning.model, model_home(spark, tables_dir))
