@@ -20,6 +20,7 @@ def flag_set(column: str, value: str = YES) -> Column:
 
 
 def any_flag_set(columns, value: str = YES) -> Column:
+    """True when at least one of ``columns`` holds exactly ``value``."""
     return reduce(or_, [flag_set(c, value) for c in columns])
 
 

@@ -15,6 +15,7 @@ def snake_name(name: str) -> str:
 
 
 def snake_names(names) -> list[str]:
+    """Snake forms of ``names``; two names with the same snake form are an error."""
     out = [snake_name(n) for n in names]
     if len(set(out)) != len(out):
         raise ValueError(f"names collide in snake form: {out}")

@@ -28,10 +28,12 @@ LABEL_INDEX = "label_idx"
 
 
 def category_column(column: str) -> str:
+    """Name of the text column a category input is indexed from."""
     return f"{column}_cat"
 
 
 def index_column(column: str) -> str:
+    """Name of the index column of an input."""
     return f"{column}_idx"
 
 
@@ -64,10 +66,12 @@ def feature_stages(normalize: bool = True) -> list:
 
 
 def fit_features(train: DataFrame, normalize: bool = True) -> PipelineModel:
+    """Fit the feature stages (category text, indexers, vector, L1 scaling) on ``train``."""
     return Pipeline(stages=feature_stages(normalize)).fit(train)
 
 
 def indexer_of(model: PipelineModel) -> StringIndexerModel:
+    """The fitted multi-column category indexer of a feature or chain model."""
     return next(s for s in model.stages if isinstance(s, StringIndexerModel))
 
 

@@ -26,6 +26,7 @@ STEP_SIZE = 0.01
 
 
 def weight_count(layers=LAYERS) -> int:
+    """Number of weights of a network with these layer sizes (116 for 3-11-5-2)."""
     return sum((a + 1) * b for a, b in zip(layers[:-1], layers[1:]))
 
 
@@ -45,6 +46,7 @@ def network(
     features_col: str = FEATURES_SCALED,
     label_col: str = LABEL_INDEX,
 ) -> MultilayerPerceptronClassifier:
+    """The network estimator, reading the scaled features and predicting the label index."""
     return MultilayerPerceptronClassifier(
         layers=list(layers),
         stepSize=step_size,

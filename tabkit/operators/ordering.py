@@ -29,4 +29,5 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
 
 
 def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Rows sorted ascending by ``order``, nulls first."""
     return df.orderBy(*order)

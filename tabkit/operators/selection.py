@@ -34,4 +34,5 @@ def filter_all(df: DataFrame, pairs: dict) -> DataFrame:
 
 
 def flag(column: str, value: str = YES) -> Column:
+    """True when ``column`` holds exactly ``value``."""
     return flag_set(column, value)

@@ -11,5 +11,6 @@ def query_sql(name: str) -> str:
 
 
 def query_sql_names() -> list[str]:
+    """Names of the jobs that have SQL stating their result."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))

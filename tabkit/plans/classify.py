@@ -50,6 +50,7 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 
 def split_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared colic rows with their keyed ``bucket`` and ``is_train``."""
     return split_rows(prepare_labeled(spark, tables_dir))
 
 
@@ -78,11 +79,13 @@ def fit_chain(train: DataFrame, step_size: float = STEP_SIZE, **kwargs) -> Pipel
 
 
 def network_of(model: PipelineModel) -> MultilayerPerceptronClassificationModel:
+    """The fitted network, the last stage of a chain model."""
     return model.stages[-1]
 
 
 @dataclass
 class Tuning:
+    """Outcome of tuning: the candidates with their validation AUC, the chosen step size and the refitted chain."""
     candidates: DataFrame  # step_size, validation_auc, chosen
     best_step_size: float
     model: PipelineModel  # the best candidate refitted on all training rows
@@ -156,6 +159,7 @@ def model_home(spark: SparkSession, tables_dir: str) -> str:
 
 
 def keep_model(spark: SparkSession, model: PipelineModel, home: str) -> str:
+    """Save ``model`` as a new version under ``home`` and mark it complete; returns its folder."""
     folder = storage.new_version(home)
     model.write().save(folder)
     storage.mark_committed(spark, folder)
@@ -163,6 +167,7 @@ def keep_model(spark: SparkSession, model: PipelineModel, home: str) -> str:
 
 
 def kept_model(spark: SparkSession, home: str) -> PipelineModel | None:
+    """The newest complete model kept under ``home``, or None."""
     folder = storage.latest_version(spark, home)
     return PipelineModel.load(folder) if folder else None
 
@@ -172,6 +177,7 @@ def kept_model(spark: SparkSession, home: str) -> PipelineModel | None:
 
 @dataclass
 class Classification:
+    """Everything the end-to-end classification produced, lazily where possible."""
     preparation: Preparation
     tuning: Tuning
     model_path: str
@@ -266,6 +272,7 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category indexes of every prepared row (training and test), learned from the training rows, with the label index."""
     rows, _, model = _fitted_features(spark, tables_dir)
     packed = vector_to_array(F.col(FEATURES_VECTOR))
     return model.transform(rows).select(
@@ -279,6 +286,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_l1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three feature indexes of every prepared row scaled to unit L1 norm (a zero vector stays zero)."""
     rows, _, model = _fitted_features(spark, tables_dir)
     scaled = vector_to_array(F.col(FEATURES_SCALED))
     return model.transform(rows).select("line_id", scaled[0].alias("f1"), scaled[1].alias("f2"), scaled[2].alias("f3"))
@@ -308,14 +316,17 @@ def _test_scored(spark: SparkSession, tables_dir: str, weights=None) -> DataFram
 
 
 def area_under_roc(spark: SparkSession, tables_dir: str, weights=None) -> DataFrame:
+    """Exact ROC AUC of the class-1 probability on test rows under given weights, with class counts."""
     return auc_row(spark, _test_scored(spark, tables_dir, weights), label_col=LABEL_INDEX, score_col="p1")
 
 
 def accuracy(spark: SparkSession, tables_dir: str, weights=None) -> DataFrame:
+    """Share of test rows whose predicted index equals the label index, under given weights."""
     return accuracy_of(_test_scored(spark, tables_dir, weights), label_col=LABEL_INDEX)
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str, weights=None) -> DataFrame:
+    """Test rows per (label index, predicted index) under given weights, zero cells included."""
     return confusion_counts(_test_scored(spark, tables_dir, weights), label_col=LABEL_INDEX)
 
 

@@ -36,10 +36,12 @@ TRAIN_PERCENT = 70
 
 
 def outcome_code():
+    """The outcome as an integer when its text is one, else null."""
     return integer_or_null(F.col(OUTCOME))
 
 
 def outcome_kept():
+    """True for records whose outcome is the integer 1 (lived) or 2 (died)."""
     return F.coalesce(outcome_code().isin(*KEPT_OUTCOMES), F.lit(False))
 
 
@@ -71,6 +73,7 @@ class Preparation:
 
 
 def prepare(records: DataFrame) -> Preparation:
+    """Labeled rows from parsed records, with the preparation's diagnostics."""
     prepared = labeled_rows(records)
     return Preparation(
         records=records,
@@ -115,6 +118,7 @@ def with_drop_reason(lines: DataFrame, *, line_col: str = "line", keep=("line_id
 
 
 def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-empty record line parsed into its 28 fields, with its ``line_id``."""
     lines = read_table(spark, tables_dir, RECORD_LINES)
     return parse_record_lines(lines, keep=("line_id",))
 
@@ -125,15 +129,18 @@ def delimited_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outcome_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per distinct outcome text, null included: what the outcome filter will see."""
     return prepare(load_records(spark, tables_dir)).outcome_values
 
 
 def outcome_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose outcome is 1 or 2, with the outcome text and its integer code."""
     records = load_records(spark, tables_dir)
     return records.filter(outcome_kept()).select("line_id", OUTCOME, outcome_code().alias("code"))
 
 
 def temperature_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rectal temperature text of each record and its value when it is a plain decimal."""
     records = load_records(spark, tables_dir)
     return records.select(
         "line_id", F.col(TEMPERATURE).alias("raw"), decimal_or_null(F.col(TEMPERATURE)).alias("temperature")
@@ -141,14 +148,17 @@ def temperature_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepared_rows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each preparation step removes, from one pass over the records."""
     return removal_counts(load_records(spark, tables_dir))
 
 
 def prepare_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labeled colic rows the classifier trains and tests on."""
     return prepare(load_records(spark, tables_dir)).prepared
 
 
 def complete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with no missing value in any of the 28 fields."""
     records = load_records(spark, tables_dir)
     return complete_rows(records, FIELD_COLUMNS)
 
@@ -162,6 +172,7 @@ def record_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_line_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw line rewritten comma-separated: spaces to commas, then ``?`` to spaces."""
     lines = read_table(spark, tables_dir, RECORD_LINES)
     return lines.select("line_id", rewrite_line_as_csv(F.col("line")).alias("csv_line"))
 
@@ -172,6 +183,7 @@ def split_rows(prepared: DataFrame) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed bucket and side (training or test) of every prepared row."""
     return split_rows(prepare_labeled(spark, tables_dir)).select("line_id", "bucket", "is_train")
 
 

@@ -75,6 +75,7 @@ def _column_label(label: str) -> str:
 
 
 def diabetic_women(df: DataFrame):
+    """True for rows with diabetes set and sex exactly ``F``."""
     return flag_set("diabetes") & (F.col("sex") == F.lit(FEMALE))
 
 
@@ -180,6 +181,7 @@ def write_answers(spark: SparkSession, loaded: DataFrame, folder: str) -> dict[s
 
 
 def load_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey table under ``tables_dir``."""
     return read_table(spark, tables_dir, SCREENING)
 
 
@@ -202,50 +204,62 @@ def screening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screening_rows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded and rows removed for a missing value."""
     return _answers(spark, tables_dir).rows_removed
 
 
 def screening_complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete rows, the base of every later question."""
     return _answers(spark, tables_dir).complete
 
 
 def screening_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns of the complete-row table."""
     return _answers(spark, tables_dir).shape
 
 
 def screening_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten rows of the loaded table, whichever."""
     return _answers(spark, tables_dir).preview
 
 
 def youngest_fifty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, age, sex and clinic of the fifty youngest complete rows, ties by response id."""
     return _answers(spark, tables_dir).youngest_fifty
 
 
 def contact_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rows with contact with a positive case: response id and name."""
     return _answers(spark, tables_dir).contact_names
 
 
 def contact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of complete rows with contact with a positive case."""
     return _answers(spark, tables_dir).contact_count
 
 
 def risk_condition_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rows with at least one of six risk conditions, with the six flags."""
     return _answers(spark, tables_dir).risk_condition_people
 
 
 def diabetic_women_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ages of diabetic women among complete rows, ascending."""
     return _answers(spark, tables_dir).diabetic_women_ages
 
 
 def diabetic_women_mean_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean age of diabetic women over complete rows (every row counts)."""
     return _answers(spark, tables_dir).diabetic_women_mean_age
 
 
 def symptomatic_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rows with at least one of six symptoms, with the six flags."""
     return _answers(spark, tables_dir).symptomatic_people
 
 
 def travellers_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rows with travelled set, per stored sex value."""
     return _answers(spark, tables_dir).travellers_by_sex
 
 
@@ -268,6 +282,7 @@ def flag_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, age, sex and clinic of every row."""
     return project(load_screening(spark, tables_dir), ["name", "age", "sex", "clinic"])
 
 
@@ -279,6 +294,7 @@ def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def age_quantiles_approx(spark: SparkSession, tables_dir: str, *, accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles and median of age over complete rows."""
     from tabkit.operators.sketches import approx_quantiles
 
     clean = complete_rows(load_screening(spark, tables_dir))
@@ -286,6 +302,7 @@ def age_quantiles_approx(spark: SparkSession, tables_dir: str, *, accuracy: int
 
 
 def distinct_names_approx(spark: SparkSession, tables_dir: str, *, rsd: float = 0.01) -> DataFrame:
+    """Complete rows and a HyperLogLog++ estimate of their distinct names."""
     clean = complete_rows(load_screening(spark, tables_dir))
     return clean.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -14,6 +14,7 @@ from tabkit.streaming.sinks import start_file_sink
 
 
 def record_line_stream(spark: SparkSession, source: str, schema, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving record lines (Parquet files under ``source``) under the declared columns."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -29,4 +29,5 @@ def start_word_count(
 
 
 def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The newest count of every token published by the stream."""
     return latest(spark, out, ["word"])
