@@ -32,6 +32,17 @@ def value_counts(
     return long.groupBy(name_col, value_col).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def row_count(df: DataFrame, alias: str = "rows") -> DataFrame:
+    """One row: the number of rows of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias(alias))
+
+
+def distinct_values(df: DataFrame, column: str, *, ascending: bool = True) -> DataFrame:
+    """The distinct values of ``column`` (null is one of them), sorted."""
+    values = df.select(column).distinct()
+    return values.orderBy(F.col(column).asc() if ascending else F.col(column).desc())
+
+
 def mean(df: DataFrame, column: str, alias: str) -> DataFrame:
     """One row: the mean of ``column``; null when there are no rows."""
     return df.agg(F.avg(F.col(column)).cast("double").alias(alias))

@@ -33,6 +33,16 @@ def filter_all(df: DataFrame, pairs: dict) -> DataFrame:
     return df.filter(all_equal(pairs))
 
 
+def filter_in_values(df: DataFrame, column: str, values, *, as_integer: bool = True) -> DataFrame:
+    """Rows whose column is one of ``values``.  With ``as_integer`` the text is read
+    leniently as an integer first (optional sign and digits; anything else never
+    matches), so a text column compares with numeric codes without raising."""
+    from tabkit.functions.casts import integer_or_null
+
+    value = integer_or_null(F.col(column)) if as_integer else F.col(column)
+    return df.filter(value.isin(*values))
+
+
 def flag(column: str, value: str = YES) -> Column:
     """True when ``column`` holds exactly ``value``."""
     return flag_set(column, value)

@@ -20,6 +20,7 @@ from tabkit.functions.text import strip_one_cr
 from tabkit.operators.aggregates import group_count
 from tabkit.operators.cleaning import complete_rows, missing_profile
 from tabkit.operators.ordering import preview
+from tabkit.operators.selection import filter_in_values
 from tabkit.operators.splits import with_split
 from tabkit.sources.records import RECORD_FIELDS, parse_record_lines, rewrite_line_as_csv
 from tabkit.sources.tables import RECORD_LINES, read_table
@@ -136,7 +137,8 @@ def outcome_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outcome_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose outcome is 1 or 2, with the outcome text and its integer code."""
     records = load_records(spark, tables_dir)
-    return records.filter(outcome_kept()).select("line_id", OUTCOME, outcome_code().alias("code"))
+    kept = filter_in_values(records, OUTCOME, KEPT_OUTCOMES)
+    return kept.select("line_id", OUTCOME, outcome_code().alias("code"))
 
 
 def temperature_cast(spark: SparkSession, tables_dir: str) -> DataFrame:

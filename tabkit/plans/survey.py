@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tabkit.functions.flags import any_flag_set, flag_set
-from tabkit.operators.aggregates import group_count, value_counts
+from tabkit.operators.aggregates import distinct_values, group_count, mean, row_count, value_counts
 from tabkit.operators.cleaning import complete_rows, is_complete, missing_profile, rows_removed, table_shape
 from tabkit.operators.ordering import preview, top_k
 from tabkit.operators.selection import project, rename
@@ -139,10 +139,10 @@ def survey_questions(loaded: DataFrame, complete: DataFrame | None = None) -> Su
             ["response_id", "name", "age", "sex", "clinic"],
         ),
         contact_names=contacts.select("response_id", "name"),
-        contact_count=contacts.agg(F.count(F.lit(1)).alias("contacts")),
+        contact_count=row_count(contacts, "contacts"),
         risk_condition_people=clean.filter(any_flag_set(RISK_CONDITIONS)).select("response_id", "name", *RISK_CONDITIONS),
-        diabetic_women_ages=women.select("age").distinct().orderBy("age"),
-        diabetic_women_mean_age=women.agg(F.avg("age").cast("double").alias(_column_label(MEAN_AGE_LABEL))),
+        diabetic_women_ages=distinct_values(women, "age"),
+        diabetic_women_mean_age=mean(women, "age", _column_label(MEAN_AGE_LABEL)),
         symptomatic_people=clean.filter(any_flag_set(SYMPTOMS)).select("response_id", "name", *SYMPTOMS),
         travellers_by_sex=group_count(clean.filter(flag_set("travelled")).select("sex"), "sex", count_col="travellers"),
     )
