@@ -341,3 +341,13 @@ def people_by_normalized_name(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count_distinct("response_id").alias("response_ids"), F.count(F.lit(1)).alias("rows")
     )
     return per_name.filter(F.col("response_ids") > 1)
+
+
+def screening_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scalar answers with each response counted once: exact repeats of a
+    response (rows sharing a response id are copies) are removed first.  Compared
+    with :func:`screening_report`, it shows how much the repeats inflate each count.
+    The deduplication aggregates partially, so even a much-repeated id costs one row
+    per partition before the shuffle."""
+    loaded = load_screening(spark, tables_dir)
+    return report_row(loaded.dropDuplicates(["response_id"]))
