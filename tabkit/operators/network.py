@@ -23,6 +23,13 @@ MAX_ITER = 100
 SEED = 1234
 BLOCK_SIZE = 128
 STEP_SIZE = 0.01
+SOLVER = "l-bfgs"
+
+
+def effective_step_size(step_size: float, solver: str = SOLVER) -> float | None:
+    """The step size as the solver uses it: only gradient descent (``"gd"``) reads
+    it, so under L-BFGS every step size gives the same fit (None)."""
+    return float(step_size) if solver == "gd" else None
 
 
 def weight_count(layers=LAYERS) -> int:
@@ -43,12 +50,14 @@ def network(
     max_iter: int = MAX_ITER,
     seed: int = SEED,
     block_size: int = BLOCK_SIZE,
+    solver: str = SOLVER,
     features_col: str = FEATURES_SCALED,
     label_col: str = LABEL_INDEX,
 ) -> MultilayerPerceptronClassifier:
     """The network estimator, reading the scaled features and predicting the label index."""
     return MultilayerPerceptronClassifier(
         layers=list(layers),
+        solver=solver,
         stepSize=step_size,
         maxIter=max_iter,
         seed=seed,

@@ -35,7 +35,17 @@ from tabkit.operators.features import (
 )
 from tabkit.operators.metrics import accuracy as accuracy_of
 from tabkit.operators.metrics import auc_row, confusion_counts, roc_auc
-from tabkit.operators.network import LAYERS, MAX_ITER, SEED, STEP_SIZE, example_weights, network, score_with_weights
+from tabkit.operators.network import (
+    LAYERS,
+    MAX_ITER,
+    SEED,
+    SOLVER,
+    STEP_SIZE,
+    effective_step_size,
+    example_weights,
+    network,
+    score_with_weights,
+)
 from tabkit.operators.splits import key_bucket
 from tabkit.plans.colic import Preparation, load_records, prepare, prepare_labeled, split_rows
 
@@ -64,9 +74,12 @@ def written_split(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def chain(step_size: float = STEP_SIZE, *, layers=LAYERS, max_iter: int = MAX_ITER, seed: int = SEED) -> Pipeline:
+def chain(
+    step_size: float = STEP_SIZE, *, layers=LAYERS, max_iter: int = MAX_ITER, seed: int = SEED, solver: str = SOLVER
+) -> Pipeline:
     """The whole chain: category text, indexers, feature vector, L1 scaling, network."""
-    return Pipeline(stages=[*feature_stages(), network(layers=layers, step_size=step_size, max_iter=max_iter, seed=seed)])
+    net = network(layers=layers, step_size=step_size, max_iter=max_iter, seed=seed, solver=solver)
+    return Pipeline(stages=[*feature_stages(), net])
 
 
 def fit_chain(train: DataFrame, step_size: float = STEP_SIZE, **kwargs) -> PipelineModel:
@@ -100,12 +113,14 @@ def tune(
     validation_percent: int = VALIDATION_PERCENT,
     layers=LAYERS,
     max_iter: int = MAX_ITER,
+    solver: str = SOLVER,
 ) -> Tuning:
     """Pick the step size by validation AUC and refit it on all of ``train``.
 
     The candidates share one fit of the feature stages on the fitting part (the
-    stages do not depend on the step size), and the networks train concurrently as
-    separate Spark jobs."""
+    stages do not depend on the step size).  Candidates the solver cannot tell
+    apart (under L-BFGS the step size is not used) share one trained network and
+    so score alike; distinct networks train concurrently as separate Spark jobs."""
     spark = train.sparkSession
     bucket = key_bucket(F.col(key), f"{seed}:validation")
     marked = train.withColumn("_validation", bucket >= 100 - validation_percent)
@@ -118,15 +133,20 @@ def tune(
     try:
 
         def evaluate(step_size: float) -> float | None:
-            net = network(layers=layers, step_size=step_size, max_iter=max_iter, seed=seed).fit(fit_rows)
+            net = network(layers=layers, step_size=step_size, max_iter=max_iter, seed=seed, solver=solver).fit(fit_rows)
             return roc_auc(
                 net.transform(holdout_rows).select(LABEL_INDEX, F.element_at(_probability(), 2).alias("p1")),
                 label_col=LABEL_INDEX,
                 score_col="p1",
             )
 
-        with ThreadPoolExecutor(max_workers=len(step_sizes)) as pool:
-            aucs = list(pool.map(inheritable_thread_target(spark)(evaluate), step_sizes))
+        # one network per distinct effective step size, in candidate order
+        distinct: dict = {}
+        for step in step_sizes:
+            distinct.setdefault(effective_step_size(step, solver), step)
+        with ThreadPoolExecutor(max_workers=len(distinct)) as pool:
+            scored = dict(zip(distinct, pool.map(inheritable_thread_target(spark)(evaluate), distinct.values())))
+        aucs = [scored[effective_step_size(step, solver)] for step in step_sizes]
     finally:
         fit_rows.unpersist()
         holdout_rows.unpersist()
@@ -135,7 +155,7 @@ def tune(
     best = max(range(len(step_sizes)), key=lambda i: (scores[i], -i))
     rows = [(float(s), a, i == best) for i, (s, a) in enumerate(zip(step_sizes, aucs))]
     candidates = spark.createDataFrame(rows, "step_size double, validation_auc double, chosen boolean")
-    model = fit_chain(train, step_sizes[best], layers=layers, max_iter=max_iter, seed=seed)
+    model = fit_chain(train, step_sizes[best], layers=layers, max_iter=max_iter, seed=seed, solver=solver)
     return Tuning(candidates=candidates, best_step_size=step_sizes[best], model=model)
 
 

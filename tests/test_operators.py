@@ -143,3 +143,17 @@ def test_confusion_counts_include_zero_cells_and_other_labels(spark):
     assert cells == {(0.0, 0.0): 2, (0.0, 1.0): 0, (1.0, 0.0): 0, (1.0, 1.0): 0, (2.0, 0.0): 0, (2.0, 1.0): 1}
     acc = accuracy(df, label_col="label_idx").first()
     assert acc["accuracy"] == pytest.approx(2 / 3) and acc["rows"] == 3
+
+
+def test_step_size_matters_only_to_gradient_descent(spark):
+    from tabkit.operators.network import effective_step_size, network
+
+    rng = np.random.default_rng(3)
+    rows = [(Vectors.dense(rng.random(3)), float(i % 2)) for i in range(200)]
+    df = spark.createDataFrame(rows, ["features_l1", "label_idx"])
+    lbfgs = [network(step_size=s, max_iter=5).fit(df).weights.toArray() for s in (0.01, 0.5)]
+    assert np.array_equal(lbfgs[0], lbfgs[1])
+    assert effective_step_size(0.01) is None and effective_step_size(0.5) is None
+    gd = [network(step_size=s, max_iter=5, solver="gd").fit(df).weights.toArray() for s in (0.01, 0.5)]
+    assert not np.array_equal(gd[0], gd[1])
+    assert effective_step_size(0.01, "gd") != effective_step_size(0.5, "gd")
