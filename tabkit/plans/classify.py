@@ -144,8 +144,18 @@ def tune(
         distinct: dict = {}
         for step in step_sizes:
             distinct.setdefault(effective_step_size(step, solver), step)
-        with ThreadPoolExecutor(max_workers=len(distinct)) as pool:
-            scored = dict(zip(distinct, pool.map(inheritable_thread_target(spark)(evaluate), distinct.values())))
+        run = inheritable_thread_target(spark)
+        with ThreadPoolExecutor(max_workers=len(distinct) + 1) as pool:
+            pending = {key: pool.submit(run(evaluate), step) for key, step in distinct.items()}
+            # With a single configuration the first candidate wins whatever it
+            # scores, so its refit on all training rows need not wait.
+            early = None
+            if len(distinct) == 1:
+                early = pool.submit(
+                    run(fit_chain), train, step_sizes[0], layers=layers, max_iter=max_iter, seed=seed, solver=solver
+                )
+            scored = {key: future.result() for key, future in pending.items()}
+            refit = early.result() if early else None
         aucs = [scored[effective_step_size(step, solver)] for step in step_sizes]
     finally:
         fit_rows.unpersist()
@@ -155,7 +165,9 @@ def tune(
     best = max(range(len(step_sizes)), key=lambda i: (scores[i], -i))
     rows = [(float(s), a, i == best) for i, (s, a) in enumerate(zip(step_sizes, aucs))]
     candidates = spark.createDataFrame(rows, "step_size double, validation_auc double, chosen boolean")
-    model = fit_chain(train, step_sizes[best], layers=layers, max_iter=max_iter, seed=seed, solver=solver)
+    if refit is None:
+        refit = fit_chain(train, step_sizes[best], layers=layers, max_iter=max_iter, seed=seed, solver=solver)
+    model = refit
     return Tuning(candidates=candidates, best_step_size=step_sizes[best], model=model)
 
 
