@@ -46,11 +46,9 @@ def outcome_kept():
     return F.coalesce(outcome_code().isin(*KEPT_OUTCOMES), F.lit(False))
 
 
-def labeled_rows(records: DataFrame, *, required=(TEMPERATURE,)) -> DataFrame:
-    """Prepared rows from parsed records: the outcome filter, the four dropped fields,
-    the temperature cast and the ``label``, then rows missing any ``required`` column
-    removed."""
-    kept = records.filter(outcome_kept())
+def labeled_columns() -> list:
+    """The prepared columns of a parsed record: the kept fields as text, the
+    temperature as a number and the outcome as the integer ``label``."""
     columns = []
     for c in PREPARED_COLUMNS:
         if c == TEMPERATURE:
@@ -59,7 +57,15 @@ def labeled_rows(records: DataFrame, *, required=(TEMPERATURE,)) -> DataFrame:
             columns.append(outcome_code().alias(LABEL))
         else:
             columns.append(F.col(c))
-    return complete_rows(kept.select(*columns), list(required))
+    return columns
+
+
+def labeled_rows(records: DataFrame, *, required=(TEMPERATURE,)) -> DataFrame:
+    """Prepared rows from parsed records: the outcome filter, the four dropped fields,
+    the temperature cast and the ``label``, then rows missing any ``required`` column
+    removed."""
+    kept = records.filter(outcome_kept())
+    return complete_rows(kept.select(*labeled_columns()), list(required))
 
 
 @dataclass

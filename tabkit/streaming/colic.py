@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.plans.classify import score_with
-from tabkit.plans.colic import labeled_rows, parse_record_lines, with_drop_reason
+from tabkit.plans.colic import PREPARED_COLUMNS, labeled_columns, labeled_rows, parse_record_lines, with_drop_reason
 from tabkit.streaming.sinks import start_file_sink
 
 
@@ -27,26 +27,42 @@ def _fields(schema):
     return (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
 
 
+STATUS = "status"
+PREPARED = "prepared"
+
+
 def start_record_ingest(
     spark: SparkSession,
     source: str,
     schema,
-    prepared: str,
-    quarantine: str,
+    out: str,
     checkpoint: str,
     *,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Append labeled rows to ``prepared`` and dropped lines, with their reason
-    (empty, outcome or temperature), to ``quarantine``."""
+    """Append every arriving line to ``out`` with its prepared columns, partitioned by
+    ``status``: ``prepared`` for lines that give a labeled row, otherwise the reason
+    they are dropped (``empty``, ``outcome`` or ``temperature``).  One query reads
+    each file once; :func:`prepared_table` and :func:`quarantine_table` read the
+    parts."""
     lines = record_line_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    rows = labeled_rows(parse_record_lines(lines, keep=("line_id",)))
-    dropped = with_drop_reason(lines).filter(F.col("drop_reason").isNotNull()).select("line_id", "line", "drop_reason")
-    return [
-        start_file_sink(rows, prepared, f"{checkpoint}/prepared", trigger=trigger),
-        start_file_sink(dropped, quarantine, f"{checkpoint}/quarantine", trigger=trigger),
-    ]
+    parsed = with_drop_reason(lines)
+    rows = parsed.select(
+        "line", *labeled_columns(), F.coalesce(F.col("drop_reason"), F.lit(PREPARED)).alias(STATUS)
+    )
+    return [start_file_sink(rows, out, checkpoint, trigger=trigger, partition_by=[STATUS])]
+
+
+def prepared_table(spark: SparkSession, out: str) -> DataFrame:
+    """The labeled rows prepared so far, as ``prepare_labeled`` gives them."""
+    return spark.read.parquet(out).filter(F.col(STATUS) == PREPARED).select(*PREPARED_COLUMNS)
+
+
+def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
+    """The dropped lines so far: line id, raw line and the reason."""
+    dropped = spark.read.parquet(out).filter(F.col(STATUS) != PREPARED)
+    return dropped.select("line_id", "line", F.col(STATUS).alias("drop_reason"))
 
 
 def start_record_scoring(
