@@ -33,6 +33,7 @@ JOB_NAMES = {
     "train_test_split", "label_balance", "outcome_by_feature",
     "category_index", "assemble_features", "normalize_l1", "mlp_predict", "area_under_roc", "accuracy",
     "confusion_matrix", "mlp_train", "mlp_chain_fit", "grid_search", "classify_end_to_end", "score_records",
+    "outcome_by_feature_test",
     "word_count", "tokenize", "top_words", "word_count_by_file", "file_token_totals", "vocabulary_size",
     "vocabulary_size_approx", "top_words_approx", "delimited_to_csv",
 }

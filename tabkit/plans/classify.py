@@ -47,7 +47,7 @@ from tabkit.operators.network import (
     score_with_weights,
 )
 from tabkit.operators.splits import key_bucket
-from tabkit.plans.colic import Preparation, load_records, prepare, prepare_labeled, split_rows
+from tabkit.plans.colic import LABEL, Preparation, load_records, prepare, prepare_labeled, split_rows
 
 # Step sizes tried when tuning the network.
 STEP_SIZES = (0.01, 0.001, 0.0015)
@@ -281,10 +281,49 @@ def score_with(model: PipelineModel, prepared: DataFrame) -> DataFrame:
 def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every prepared row with the kept tuned model (tuning first if no model
     has been kept for these tables yet)."""
-    model = kept_model(spark, model_home(spark, tables_dir))
+    return score_with(_model_for(spark, tables_dir), prepare_labeled(spark, tables_dir))
+
+
+def _model_for(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    home = model_home(spark, tables_dir)
+    model = kept_model(spark, home)
     if model is None:
-        model = kept_model(spark, classify(spark, tables_dir).model_path.rsplit("/", 1)[0])
-    return score_with(model, prepare_labeled(spark, tables_dir))
+        classify(spark, tables_dir)
+        model = kept_model(spark, home)
+    return model
+
+
+def outcome_by_feature_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the kept model errs: per category of surgery?, Age and abdomen among
+    test rows, the rows, how many died (label 2), how many the model predicts to
+    die and how many it gets right.  One scoring pass; the three features are
+    unpivoted and counted together."""
+    from tabkit.plans.colic import FEATURE_FIELDS
+
+    model = _model_for(spark, tables_dir)
+    test = split_prepared(spark, tables_dir).filter(~F.col("is_train"))
+    scored = model.transform(test).withColumn("predicted_label", decoded_label(model, "prediction"))
+    long = scored.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("feature"),
+                        F.coalesce(F.col(c), F.lit(" ")).alias("category"),
+                        F.col(LABEL).alias("label"),
+                        F.col("predicted_label").alias("predicted"),
+                    )
+                    for c, name in FEATURE_FIELDS.items()
+                ]
+            )
+        )
+    )
+    return long.groupBy("feature", "category").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 2).alias("died"),
+        F.count_if(F.col("predicted") == 2).alias("predicted_died"),
+        F.count_if(F.col("predicted") == F.col("label")).alias("correct"),
+    )
 
 
 # ---- deterministic stages, and scoring with given weights --------------------------

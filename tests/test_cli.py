@@ -7,7 +7,7 @@ from tabkit.__main__ import jobs, main
 
 
 def test_every_listed_job_exists():
-    assert len(jobs()) == 57
+    assert len(jobs()) == 58
 
 
 def test_runner_writes_a_new_folder(spark, tables_small):
