@@ -417,10 +417,17 @@ def mlp_train(spark: SparkSession, tables_dir: str, step_size: float = STEP_SIZE
     )
 
 
+CHAIN_FOLDER = ("models", "colic-chain")
+
+
 def mlp_chain_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the whole chain on the training rows and describe each fitted stage."""
+    """Fit the whole chain on the training rows, keep it as a reusable model (loadable
+    with ``PipelineModel.load``) and describe each fitted stage, with the folder it
+    was kept in."""
     rows = split_prepared(spark, tables_dir)
     model = fit_chain(rows.filter("is_train"))
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    kept_at = keep_model(spark, model, storage.job_path(spark, *CHAIN_FOLDER, key))
     details = []
     for i, stage in enumerate(model.stages):
         kind = type(stage).__name__
@@ -434,5 +441,5 @@ def mlp_chain_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
             detail = f"layers={stage.getLayers()} weights={len(stage.weights)}"
         else:
             detail = getattr(stage, "getStatement", lambda: "")()
-        details.append((i, kind, detail))
-    return spark.createDataFrame(details, "stage int, kind string, detail string")
+        details.append((i, kind, detail, kept_at))
+    return spark.createDataFrame(details, "stage int, kind string, detail string, model_path string")
