@@ -93,3 +93,24 @@ def test_load_by_kind(spark):
     assert len(rows) == 2 and rows[0]["hospital_number"] is None and rows[1]["rectal_temperature"] == "5"
     with pytest.raises(ValueError):
         load_by_kind(spark, "excel_file", folder)
+
+
+def test_survey_export_reads_under_the_declared_schema(spark):
+    import datetime as dt
+
+    from tabkit.plans.survey import SCREENING_SCHEMA, load_export, survey_questions
+
+    # invented survey rows, with a blank flag, a decomposed accent and a null age
+    flags = ["No"] * 14
+    rows = [
+        (1, dt.datetime(2020, 3, 1, 9, 0, 0, 1), dt.datetime(2020, 3, 1, 9, 5), "José ", 40, "M", "A", *flags),
+        (2, dt.datetime(2020, 3, 2, 9, 0), dt.datetime(2020, 4, 2, 9, 0), " ana", None, "F", "B ", "", *flags[1:]),
+    ]
+    df = spark.createDataFrame(rows, SCREENING_SCHEMA)
+    folder = storage.fresh_folder(spark, "test", "export")
+    write_csv(df, folder)
+    back = load_export(spark, folder)
+    assert back.schema == SCREENING_SCHEMA
+    assert sorted(back.collect()) == sorted(df.collect())
+    answers = survey_questions(back)
+    assert answers.report.first()["clean_rows"] == 1 and answers.preview.count() == 2
