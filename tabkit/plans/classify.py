@@ -96,6 +96,12 @@ def network_of(model: PipelineModel) -> MultilayerPerceptronClassificationModel:
     return model.stages[-1]
 
 
+def network_weights(model: PipelineModel) -> list[float]:
+    """The fitted network's weights in the documented layout, ready for scoring with
+    given weights (:func:`mlp_predict`)."""
+    return [float(w) for w in network_of(model).weights.toArray()]
+
+
 @dataclass
 class Tuning:
     """Outcome of tuning: the candidates with their validation AUC, the chosen step size and the refitted chain."""

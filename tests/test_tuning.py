@@ -27,3 +27,23 @@ def test_gradient_descent_candidates_train_apart(spark):
     assert set(got) == {0.5, 0.0001}
     chosen = [r for r in result.candidates.collect() if r["chosen"]]
     assert len(chosen) == 1 and chosen[0]["validation_auc"] == max(got.values())
+
+
+def test_fitted_weights_score_alike_in_both_paths(spark):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from tabkit.operators.network import score_with_weights
+    from tabkit.plans.classify import fit_chain, network_weights
+
+    rows = _rows(spark)
+    model = fit_chain(rows, max_iter=15)
+    fitted = model.transform(rows).select(
+        "line_id",
+        vector_to_array("features_l1").alias("f"),
+        vector_to_array("probability")[1].alias("p1_model"),
+    )
+    features = fitted.select("line_id", "p1_model", *[F.col("f")[i].alias(f"f{i + 1}") for i in range(3)])
+    ours = score_with_weights(features, ["f1", "f2", "f3"], network_weights(model), keep=("line_id", "p1_model"))
+    worst = ours.select(F.max(F.abs(F.col("p1") - F.col("p1_model")))).first()[0]
+    assert worst < 1e-12
