@@ -55,3 +55,15 @@ def test_group_counts_aggregate_before_the_shuffle(spark, tables_small):
 
     plan = _plan(survey.people_by_clinic(spark, tables_small))
     assert "partial_count" in plan
+
+
+def test_answers_from_written_complete_rows_read_only_their_columns(spark, tables_small):
+    from tabkit import storage
+    from tabkit.plans import survey
+
+    loaded = survey.load_screening(spark, tables_small)
+    paths = survey.write_answers(spark, loaded, storage.fresh_folder(spark, "test", "narrow"))
+    answers = survey.survey_questions(loaded, complete=spark.read.parquet(paths["complete_rows"]))
+    plan = _plan(answers.contact_names)
+    assert "ReadSchema: struct<response_id:bigint,name:string,contact:string>" in plan
+    assert "EqualTo(contact,Si)" in plan
