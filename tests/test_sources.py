@@ -114,3 +114,12 @@ def test_survey_export_reads_under_the_declared_schema(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     answers = survey_questions(back)
     assert answers.report.first()["clean_rows"] == 1 and answers.preview.count() == 2
+
+
+def test_load_by_kind_reads_csv_with_a_header(spark):
+    df = spark.createDataFrame([(1, "a", 2.5), (2, "", None)], "id int, s string, x double")
+    folder = storage.fresh_folder(spark, "test", "kind-csv")
+    write_csv(df, folder)
+    back = load_by_kind(spark, "csv_file", folder)
+    assert dict(back.dtypes) == {"id": "int", "s": "string", "x": "double"}
+    assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
