@@ -38,3 +38,13 @@ def tables_small():
 @pytest.fixture(scope="session")
 def tables_mid():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_checked(request):
+    """The mid-size tables and, when present, the small copy with nulls, repeated
+    rows and repeated keys."""
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is missing")
+    return folder

@@ -10,8 +10,8 @@ JOBS = {name: getattr(m, name) for name in query_sql_names() for m in MODULES if
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_query_sql(spark, tables_mid, name):
-    assert_same_rows(JOBS[name](spark, tables_mid), tables_mid, query_sql(name))
+def test_job_matches_query_sql(spark, tables_checked, name):
+    assert_same_rows(JOBS[name](spark, tables_checked), tables_checked, query_sql(name))
 
 
 def test_every_query_sql_has_a_job():
