@@ -155,12 +155,17 @@ def plan_sequences(histogram: np.ndarray) -> list[Slot]:
         sequence += repeats
 
     combos = combinations(steps)
-    wanted = np.rint(least_squares(combos, histogram)).astype(np.int64)
-    for k in np.argsort(-wanted, kind="stable"):
-        combo = Counter(combos[k])
-        repeats = min(int(wanted[k]), *(int(left[s]) // n for s, n in combo.items()))
-        if repeats > 0:
-            place(combo, repeats)
+    while True:
+        # what rounding leaves over is solved for again while that still places something
+        placed = sequence
+        wanted = np.rint(least_squares(combos, left)).astype(np.int64)
+        for k in np.argsort(-wanted, kind="stable")[: np.count_nonzero(wanted)]:
+            combo = Counter(combos[k])
+            repeats = min(int(wanted[k]), *(int(left[s]) // n for s, n in combo.items()))
+            if repeats > 0:
+                place(combo, repeats)
+        if sequence == placed:
+            break
     while left.any():
         # the longest piece left, then again and again the longest that still fits
         combo, room = Counter(), steps

@@ -114,7 +114,8 @@ def _suspicious(texts: pa.Array):
     word = np.searchsorted(words.starts, where, "right") - 1
     marked[word[(words.starts[word] < where) & (where < words.ends[word])]] = True
     # three single letters or more in a row are one word set apart
-    width = np.add.reduceat((_CLASS[data] >= 0).astype(np.int32), words.starts) if len(data) else marked
+    characters = np.concatenate([[0], np.cumsum(_CLASS[data] >= 0)])
+    width = characters[words.ends] - characters[words.starts]
     single = (words.ends - words.starts <= 4) & (width == 1) & (letter | _IS_LOOKALIKE[data])[words.starts]
     text = np.searchsorted(words.bounds, np.arange(len(single)), "right") - 1
     edge = np.flatnonzero(np.r_[True, (single[1:] != single[:-1]) | (text[1:] != text[:-1])])
