@@ -20,7 +20,6 @@ FEATURE_NAMES = ("surgery?", "Age", "abdomen")
 LABEL_COLUMN = "label"
 MISSING_CATEGORY = " "
 
-BROADCAST_CATEGORY_LIMIT = 100_000
 
 FEATURES_VECTOR = "features"
 FEATURES_SCALED = "features_l1"
@@ -100,10 +99,6 @@ def category_table(spark: SparkSession, model: PipelineModel, train: DataFrame)
         )
     )
     counts = long.groupBy("feature", "category").agg(F.count(F.lit(1)).alias("train_rows"))
-    # The counts have exactly one row per learned category, a number the fitted
-    # model already knows; broadcast them only while that stays small.
-    if len(learned) <= BROADCAST_CATEGORY_LIMIT:
-        counts = F.broadcast(counts)
     return index.join(counts, ["feature", "category"], "left").select(
         "feature", "category", "idx", F.coalesce("train_rows", F.lit(0)).cast("bigint").alias("train_rows")
     )

@@ -26,12 +26,6 @@ STEP_SIZE = 0.01
 SOLVER = "l-bfgs"
 
 
-def effective_step_size(step_size: float, solver: str = SOLVER) -> float | None:
-    """The step size as the solver uses it: only gradient descent (``"gd"``) reads
-    it, so under L-BFGS every step size gives the same fit (None)."""
-    return float(step_size) if solver == "gd" else None
-
-
 def weight_count(layers=LAYERS) -> int:
     """Number of weights of a network with these layer sizes (116 for 3-11-5-2)."""
     return sum((a + 1) * b for a, b in zip(layers[:-1], layers[1:]))

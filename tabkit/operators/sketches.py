@@ -35,13 +35,14 @@ def approx_quantiles(
     return df.agg(values.alias("_v")).select(F.inline(F.array(*entries)))
 
 
-def heavy_hitters(counts: DataFrame, *, item_col: str, count_col: str, share: float, estimate_col: str = "estimate") -> DataFrame:
-    """Items holding at least ``share`` of the total count.
-
-    ``counts`` holds one row per item with its count (partial aggregation keeps that
-    shuffle small even for very frequent items).  The total is a scalar subquery
-    over the same counts, so no row leaves the cluster."""
-    total = counts.select(F.sum(count_col)).scalar()
-    return counts.filter(F.col(count_col) >= F.lit(share) * total).select(
-        F.col(item_col), F.col(count_col).cast("bigint").alias(estimate_col)
+def heavy_hitters(df: DataFrame, column: str, *, share: float, tracked: int = 100_000, estimate_col: str = "estimate") -> DataFrame:
+    """Values holding about ``share`` of all rows or more, with estimated counts.
+
+    Each task keeps at most ``tracked`` values, and only these sketches are merged; an
+    estimate is off by about ``3.5 / tracked`` of all rows at most."""
+    found = df.agg(F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k(`{column}`, {round(2 / share)}, {tracked})").alias("_top"))
+    return (
+        found.select("_rows", F.inline("_top"))
+        .filter(F.col("count") >= F.lit(share) * F.col("_rows"))
+        .select(F.col("item").alias(column), F.col("count").cast("bigint").alias(estimate_col))
     )

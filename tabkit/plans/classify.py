@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tabkit import storage
 from tabkit.operators.features import (
+    FEATURE_COLUMNS,
     FEATURES_SCALED,
     FEATURES_VECTOR,
     LABEL_INDEX,
@@ -41,18 +42,21 @@ from tabkit.operators.network import (
     SEED,
     SOLVER,
     STEP_SIZE,
-    effective_step_size,
     example_weights,
     network,
     score_with_weights,
 )
 from tabkit.operators.splits import key_bucket
-from tabkit.plans.colic import LABEL, Preparation, load_records, prepare, prepare_labeled, split_rows
+from tabkit.sources.records import read_record_file
+from tabkit.plans.colic import KEPT_OUTCOMES, LABEL, Preparation, load_records, prepare, prepare_labeled, split_rows
 
 # Step sizes tried when tuning the network.
 STEP_SIZES = (0.01, 0.001, 0.0015)
 VALIDATION_PERCENT = 25
 MODEL_FOLDER = ("models", "colic-outcome")
+SEARCH_FOLDER = ("models", "colic-step-size-search")
+# Columns the chain reads.
+NETWORK_INPUTS = (*FEATURE_COLUMNS, LABEL)
 
 
 def _persisted(df: DataFrame) -> DataFrame:
@@ -65,12 +69,12 @@ def split_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def written_split(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Write split prepared rows once to a new folder in the shared working folder and
-    read them back.  Training reads them several times; from the written table each
-    read takes only the columns it needs and never parses the raw lines again, and
-    the lineage ends there, so a lost executor costs a re-read, not a re-parse."""
+    """Write what training needs of split prepared rows (key, side, features and label)
+    to a new folder in the shared working folder and read it back.  Training reads the
+    rows several times without parsing the raw lines again, and a lost executor costs a
+    re-read, not a re-parse."""
     folder = storage.fresh_folder(spark, "work", "colic-split")
-    rows.write.parquet(folder)
+    rows.select("line_id", "is_train", *NETWORK_INPUTS).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -84,7 +88,7 @@ def chain(
 
 def fit_chain(train: DataFrame, step_size: float = STEP_SIZE, **kwargs) -> PipelineModel:
     """Fit the whole chain on ``train`` (kept in memory while the network iterates)."""
-    train = _persisted(train)
+    train = _persisted(train.select(*NETWORK_INPUTS))
     try:
         return chain(step_size, **kwargs).fit(train)
     finally:
@@ -124,9 +128,8 @@ def tune(
     """Pick the step size by validation AUC and refit it on all of ``train``.
 
     The candidates share one fit of the feature stages on the fitting part (the
-    stages do not depend on the step size).  Candidates the solver cannot tell
-    apart (under L-BFGS the step size is not used) share one trained network and
-    so score alike; distinct networks train concurrently as separate Spark jobs."""
+    stages do not depend on the step size).  Every candidate is trained and scored,
+    the networks concurrently as separate Spark jobs."""
     spark = train.sparkSession
     bucket = key_bucket(F.col(key), f"{seed}:validation")
     marked = train.withColumn("_validation", bucket >= 100 - validation_percent)
@@ -146,23 +149,9 @@ def tune(
                 score_col="p1",
             )
 
-        # one network per distinct effective step size, in candidate order
-        distinct: dict = {}
-        for step in step_sizes:
-            distinct.setdefault(effective_step_size(step, solver), step)
         run = inheritable_thread_target(spark)
-        with ThreadPoolExecutor(max_workers=len(distinct) + 1) as pool:
-            pending = {key: pool.submit(run(evaluate), step) for key, step in distinct.items()}
-            # With a single configuration the first candidate wins whatever it
-            # scores, so its refit on all training rows need not wait.
-            early = None
-            if len(distinct) == 1:
-                early = pool.submit(
-                    run(fit_chain), train, step_sizes[0], layers=layers, max_iter=max_iter, seed=seed, solver=solver
-                )
-            scored = {key: future.result() for key, future in pending.items()}
-            refit = early.result() if early else None
-        aucs = [scored[effective_step_size(step, solver)] for step in step_sizes]
+        with ThreadPoolExecutor(max_workers=len(step_sizes)) as pool:
+            aucs = list(pool.map(run(evaluate), step_sizes))
     finally:
         fit_rows.unpersist()
         holdout_rows.unpersist()
@@ -171,9 +160,7 @@ def tune(
     best = max(range(len(step_sizes)), key=lambda i: (scores[i], -i))
     rows = [(float(s), a, i == best) for i, (s, a) in enumerate(zip(step_sizes, aucs))]
     candidates = spark.createDataFrame(rows, "step_size double, validation_auc double, chosen boolean")
-    if refit is None:
-        refit = fit_chain(train, step_sizes[best], layers=layers, max_iter=max_iter, seed=seed, solver=solver)
-    model = refit
+    model = fit_chain(train, step_sizes[best], layers=layers, max_iter=max_iter, seed=seed, solver=solver)
     return Tuning(candidates=candidates, best_step_size=step_sizes[best], model=model)
 
 
@@ -183,17 +170,19 @@ def _probability():
 
 def decoded_label(model: PipelineModel, index_col: str) -> F.Column:
     """The outcome code (int) whose label index is in ``index_col``."""
-    codes = F.array(*[F.lit(c) for c in label_codes(model)])
+    known = [int(float(c)) for c in label_codes(model)]
+    # an outcome that no training row had takes the next index
+    codes = F.array(*[F.lit(c) for c in (*known, *(c for c in KEPT_OUTCOMES if c not in known))])
     return F.try_element_at(codes, F.col(index_col).cast("int") + 1).cast("int")
 
 
 # ---- keeping the tuned model ------------------------------------------------------
 
 
-def model_home(spark: SparkSession, tables_dir: str) -> str:
-    """Where the tuned model for the tables under ``tables_dir`` is kept."""
+def model_home(spark: SparkSession, tables_dir: str, folder=MODEL_FOLDER) -> str:
+    """Where the model trained on the tables under ``tables_dir`` is kept."""
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return storage.job_path(spark, *MODEL_FOLDER, key)
+    return storage.job_path(spark, *folder, key)
 
 
 def keep_model(spark: SparkSession, model: PipelineModel, home: str) -> str:
@@ -224,32 +213,42 @@ class Classification:
 
 
 def classify(spark: SparkSession, tables_dir: str, step_sizes=STEP_SIZES) -> Classification:
-    """Prepare (with the preparation's diagnostics), split, tune, refit, keep the
-    model and score the test rows."""
-    preparation = prepare(load_records(spark, tables_dir))
+    """Classify the records of the tables under ``tables_dir``."""
+    return classify_records(load_records(spark, tables_dir), model_home(spark, tables_dir), step_sizes)
+
+
+def classify_record_file(spark: SparkSession, path: str, home: str, step_sizes=STEP_SIZES) -> Classification:
+    """Classify the records of a raw record file and keep the model under ``home``.
+    Equal lines fall on the same side of the split."""
+    records = read_record_file(spark, path)
+    keyed = records.withColumn("line_id", F.concat_ws(" ", *(F.coalesce(F.col(c), F.lit("?")) for c in records.columns)))
+    return classify_records(keyed, home, step_sizes)
+
+
+def classify_records(records: DataFrame, home: str, step_sizes=STEP_SIZES) -> Classification:
+    """Prepare parsed records (with the preparation's diagnostics), split, tune, refit,
+    keep the model under ``home`` and score the test rows."""
+    spark = records.sparkSession
+    preparation = prepare(records)
     rows = written_split(spark, split_rows(preparation.prepared))
-    train = rows.filter("is_train").drop("bucket", "is_train")
-    test = rows.filter(~F.col("is_train")).drop("bucket", "is_train")
+    train = rows.filter("is_train").drop("is_train")
+    test = rows.filter(~F.col("is_train")).drop("is_train")
     tuning = tune(train, step_sizes)
-    path = keep_model(spark, tuning.model, model_home(spark, tables_dir))
+    path = keep_model(spark, tuning.model, home)
     scored = tuning.model.transform(test)
-    labelled = scored.select(
-        decoded_label(tuning.model, LABEL_INDEX).alias("actual_label"),
-        decoded_label(tuning.model, "prediction").alias("predicted_label"),
-    )
-    codes = [int(c) for c in label_codes(tuning.model)]
+    outcomes = [float(code) for code in KEPT_OUTCOMES]
     cells = confusion_counts(
-        labelled.select(F.col("actual_label").cast("double").alias("a"), F.col("predicted_label").cast("double").alias("p")),
+        scored.select(F.col(LABEL).cast("double").alias("a"), decoded_label(tuning.model, "prediction").cast("double").alias("p")),
         label_col="a",
         prediction_col="p",
-        actual_values=[float(c) for c in sorted(codes)],
-        predicted_values=[float(c) for c in sorted(codes)],
+        actual_values=outcomes,
+        predicted_values=outcomes,
         actual_name="actual_label",
         predicted_name="predicted_label",
         count_name="rows",
-    ).filter(F.col("actual_label").isNotNull())
+    )
     hits = F.sum(F.when(F.col("actual_label") == F.col("predicted_label"), F.col("rows")).otherwise(0))
-    totals = cells.agg((hits / F.sum("rows")).alias("accuracy"))
+    totals = cells.agg(F.try_divide(hits, F.sum("rows")).alias("accuracy"))
     confusion = cells.select(
         F.col("actual_label").cast("int").alias("actual_label"),
         F.col("predicted_label").cast("int").alias("predicted_label"),
@@ -266,11 +265,11 @@ def classify_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation AUC of each step size and the one chosen; the chosen candidate is
-    refitted on all training rows and kept."""
+    refitted on all training rows and kept apart from the model that scoring uses."""
     rows = written_split(spark, split_prepared(spark, tables_dir))
-    train = rows.filter("is_train").drop("bucket", "is_train")
+    train = rows.filter("is_train").drop("is_train")
     tuning = tune(train)
-    keep_model(spark, tuning.model, model_home(spark, tables_dir))
+    keep_model(spark, tuning.model, model_home(spark, tables_dir, SEARCH_FOLDER))
     return tuning.candidates
 
 
@@ -284,29 +283,28 @@ def score_with(model: PipelineModel, prepared: DataFrame) -> DataFrame:
     )
 
 
-def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every prepared row with the kept tuned model (tuning first if no model
-    has been kept for these tables yet)."""
-    return score_with(_model_for(spark, tables_dir), prepare_labeled(spark, tables_dir))
+def score_records(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """Score every prepared row with the newest model kept under ``home``, by default the
+    one that :func:`classify_end_to_end` kept for these tables."""
+    return score_with(model_for(spark, home or model_home(spark, tables_dir)), prepare_labeled(spark, tables_dir))
 
 
-def _model_for(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    home = model_home(spark, tables_dir)
+def model_for(spark: SparkSession, home: str) -> PipelineModel:
+    """The newest model kept under ``home``; an error if there is none."""
     model = kept_model(spark, home)
     if model is None:
-        classify(spark, tables_dir)
-        model = kept_model(spark, home)
+        raise FileNotFoundError(f"no trained model under {home}; run classify_end_to_end first")
     return model
 
 
-def outcome_by_feature_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outcome_by_feature_test(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Where the kept model errs: per category of surgery?, Age and abdomen among
     test rows, the rows, how many died (label 2), how many the model predicts to
     die and how many it gets right.  One scoring pass; the three features are
     unpivoted and counted together."""
     from tabkit.plans.colic import FEATURE_FIELDS
 
-    model = _model_for(spark, tables_dir)
+    model = model_for(spark, home or model_home(spark, tables_dir))
     test = split_prepared(spark, tables_dir).filter(~F.col("is_train"))
     scored = model.transform(test).withColumn("predicted_label", decoded_label(model, "prediction"))
     long = scored.select(

@@ -82,6 +82,13 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
     return None
 
 
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders directly under ``parent`` whose write has finished."""
+    hpath, fs = _hadoop_path(spark, parent)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [n for n in names if fs.exists(_hadoop_path(spark, f"{parent}/{n}/_SUCCESS")[0])]
+
+
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Mark a version folder complete, once everything in it has been written."""
     hpath, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{COMMITTED}")

@@ -44,9 +44,9 @@ def test_token_totals_count_lines_without_tokens(spark):
 
 
 def test_heavy_hitters_use_the_total(spark):
-    counts = spark.createDataFrame([("a", 50), ("b", 30), ("c", 20)], "word string, count bigint")
-    got = {r["word"] for r in heavy_hitters(counts, item_col="word", count_col="count", share=0.3).collect()}
-    assert got == {"a", "b"}
+    words = spark.createDataFrame([(w,) for w in "a" * 50 + "b" * 30 + "c" * 20], "word string")
+    got = {r["word"]: r["estimate"] for r in heavy_hitters(words, "word", share=0.3).collect()}
+    assert got == {"a": 50, "b": 30}
 
 
 def test_keyed_split_ignores_partitioning(spark):
@@ -146,14 +146,12 @@ def test_confusion_counts_include_zero_cells_and_other_labels(spark):
 
 
 def test_step_size_matters_only_to_gradient_descent(spark):
-    from tabkit.operators.network import effective_step_size, network
+    from tabkit.operators.network import network
 
     rng = np.random.default_rng(3)
     rows = [(Vectors.dense(rng.random(3)), float(i % 2)) for i in range(200)]
     df = spark.createDataFrame(rows, ["features_l1", "label_idx"])
     lbfgs = [network(step_size=s, max_iter=5).fit(df).weights.toArray() for s in (0.01, 0.5)]
     assert np.array_equal(lbfgs[0], lbfgs[1])
-    assert effective_step_size(0.01) is None and effective_step_size(0.5) is None
     gd = [network(step_size=s, max_iter=5, solver="gd").fit(df).weights.toArray() for s in (0.01, 0.5)]
     assert not np.array_equal(gd[0], gd[1])
-    assert effective_step_size(0.01, "gd") != effective_step_size(0.5, "gd")

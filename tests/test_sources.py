@@ -123,3 +123,21 @@ def test_load_by_kind_reads_csv_with_a_header(spark):
     back = load_by_kind(spark, "csv_file", folder)
     assert dict(back.dtypes) == {"id": "int", "s": "string", "x": "double"}
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
+
+
+def test_a_reordered_export_is_an_error(spark, tmp_path):
+    import pytest
+
+    from tabkit.sources.csv import read_csv
+
+    (tmp_path / "export.csv").write_text("fever,contact\nSi,No\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path), schema="contact string, fever string").collect()
+
+
+def test_text_files_are_counted(spark, tmp_path):
+    from tabkit.plans.wordcount import count_text_files
+
+    (tmp_path / "a.txt").write_text("a b a\n")
+    (tmp_path / "b.txt").write_text("b\n")
+    assert {tuple(r) for r in count_text_files(spark, str(tmp_path)).collect()} == {("a", 2), ("b", 2)}

@@ -13,12 +13,16 @@ def _rows(spark):
     return spark.createDataFrame(rows, "line_id bigint, surgery string, age string, abdomen string, label int")
 
 
-def test_lbfgs_candidates_share_one_network(spark):
+def test_every_candidate_is_fitted(spark, monkeypatch):
+    from pyspark.ml.classification import MultilayerPerceptronClassifier as Network
+
+    fitted, fit = [], Network.fit
+    monkeypatch.setattr(Network, "fit", lambda self, *args: fitted.append(self.getStepSize()) or fit(self, *args))
     result = tune(_rows(spark), (0.01, 0.001, 0.0015), max_iter=20)
     rows = result.candidates.orderBy("step_size").collect()
     assert len({r["validation_auc"] for r in rows}) == 1
     assert [r["step_size"] for r in rows if r["chosen"]] == [0.01]  # the earliest on a tie
-    assert result.model.stages[-1].getStepSize() == 0.01
+    assert sorted(fitted) == [0.001, 0.0015, 0.01, 0.01]  # the last is the refit
 
 
 def test_gradient_descent_candidates_train_apart(spark):
@@ -47,3 +51,30 @@ def test_fitted_weights_score_alike_in_both_paths(spark):
     ours = score_with_weights(features, ["f1", "f2", "f3"], network_weights(model), keep=("line_id", "p1_model"))
     worst = ours.select(F.max(F.abs(F.col("p1") - F.col("p1_model")))).first()[0]
     assert worst < 1e-12
+
+
+def _record_lines(outcomes):
+    # invented colic records: 28 fields, of which the third is unique
+    return [f"{1 + i % 2} 1 {i} 38.5 " + "3 " * 13 + f"{1 + i % 5} " + "4 " * 4 + f"{o} " + "1 " * 4 + "2" for i, o in enumerate(outcomes)]
+
+
+def test_a_record_file_goes_to_a_whole_confusion_matrix(spark, tmp_path):
+    from tabkit.plans.classify import classify_record_file, model_for
+
+    (tmp_path / "records.data").write_text("\n".join(_record_lines([1] * 120)))
+    home = f"{tmp_path}/models"
+    done = classify_record_file(spark, str(tmp_path / "records.data"), home, step_sizes=(0.01,))
+    cells = {(r["actual_label"], r["predicted_label"]): r["rows"] for r in done.confusion.collect()}
+    assert set(cells) == {(1, 1), (1, 2), (2, 1), (2, 2)}
+    assert sum(cells.values()) == done.test_scored.count() > 0
+    assert set(done.test_scored.columns) & {"pulse", "pain"} == set()
+    assert model_for(spark, home).stages
+
+
+def test_scoring_without_a_model_is_an_error(spark, tmp_path):
+    import pytest
+
+    from tabkit.plans.classify import model_for
+
+    with pytest.raises(FileNotFoundError):
+        model_for(spark, f"{tmp_path}/none")
