@@ -27,6 +27,10 @@ from .words import bounded
 TOKENIZER = "word_bpe_49k.json"
 
 
+#: Stands for a space among ids; no id is that large.
+_BREAK = b"\xff" * 4
+
+
 class TokenIds:
     """Ids of texts as little-endian 32-bit numbers, each distinct word encoded once.
 
@@ -43,36 +47,42 @@ class TokenIds:
             split = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
         if (split["type"], split["behavior"], split["invert"]) != ("Split", "Removed", True):
             raise ValueError(f"{path} doesn't split texts by a pattern")
-        self.pattern = regex.compile(split["pattern"]["Regex"])
+        self.pattern = regex.compile(split["pattern"]["Regex"] + "|[ ]")
         self.remembered = remembered
         self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {" ": _BREAK}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # these are white space to every tokenizer; rarer kinds stay inside a word
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.words) > self.remembered:
-            self.words, self.parts = {"": b""}, {}
-        self._learn(list(set().union(*split) - self.words.keys()))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            self.words, self.parts = {"": b""}, {" ": _BREAK}
+        found = [list(map(self.words.get, words)) for words in split]
+        lacking = [i for i, ids in enumerate(found) if None in ids]
+        if lacking:
+            self._learn(list({w for i in lacking for w, ids in zip(split[i], found[i]) if ids is None}))
+            for i in lacking:
+                found[i] = map(self.words.__getitem__, split[i])
+        return [b"".join(ids) for ids in found]
 
     def _learn(self, words: list[str]) -> None:
-        normal = self.tokenizer.normalizer.normalize_str
-        plain = normal(" ".join(words)).split(" ")
-        if len(plain) != len(words):  # a word holds white space of another kind
-            plain = [normal(w) for w in words]
-        parts = [self.pattern.findall(w) for w in plain]
-        new = list({p for found in parts for p in found} - self.parts.keys())
+        coded = self._coded(" ".join(words))
+        if len(coded) != len(words):  # a word holds white space of another kind
+            coded = [b"".join(self._coded(w)) for w in words]
+        self.words.update(zip(words, coded))
+
+    def _coded(self, text: str) -> list[bytes]:
+        """Ids of what stands between spaces."""
+        found = self.pattern.findall(self.tokenizer.normalizer.normalize_str(text))
+        new = list(set(found) - self.parts.keys())
         blocks = [new[i : i + 500] for i in range(0, len(new), 500)]
         for block, coded in zip(blocks, self.tokenizer.encode_batch([" ".join(b) for b in blocks], add_special_tokens=False)):
-            ids, at = np.array(coded.ids, "<u4"), np.array(coded.word_ids)
-            ends = np.searchsorted(at, np.arange(len(block) + 1))
-            if len(at) and at[-1] + 1 != len(block):
+            ids, at = np.array(coded.ids, "<u4").tobytes(), np.array(coded.word_ids)
+            ends = (4 * np.searchsorted(at, np.arange(len(block) + 1))).tolist()
+            if at[-1] + 1 != len(block):
                 raise ValueError("the tokenizer splits a part again")
-            for part, i, j in zip(block, ends[:-1], ends[1:]):
-                self.parts[part] = ids[i:j].tobytes()
-        for word, found in zip(words, parts):
-            self.words[word] = b"".join([self.parts[p] for p in found])
+            self.parts.update((part, ids[i:j]) for part, i, j in zip(block, ends, ends[1:]))
+        return b"".join(map(self.parts.__getitem__, found)).split(_BREAK)
 
 
 _ENCODERS: dict[str, TokenIds] = {}

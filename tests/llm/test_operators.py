@@ -172,16 +172,15 @@ def test_packing_keeps_every_token(docs, nothing):
 
 
 def test_sequences_are_nearly_full():
-    histogram = np.r_[0, np.random.default_rng(1).integers(0, 300, 64)]
+    # as in prose: the longer, the rarer
+    histogram = np.r_[0, (20_000 * 0.9 ** np.arange(64)).astype(int)]
     slots = packing.plan_sequences(histogram)
     used = np.zeros(65, int)
     for s in slots:
         used[s.step] += s.repeats * s.times
     assert (used == histogram).all()
     n = max(s.sequence + s.repeats for s in slots)
-    # no packing needs fewer sequences than the steps fill, or than pieces over half a sequence
-    least = max((histogram * np.arange(65)).sum() / 64, histogram[33:].sum())
-    assert n <= 1.02 * least
+    assert (histogram * np.arange(65)).sum() >= 0.98 * 64 * n
 
 
 def test_quality_measures(docs, nothing):
