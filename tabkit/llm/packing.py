@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import written
-from .words import bounded
+from .words import bounded, split_words
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -49,27 +49,43 @@ class TokenIds:
             raise ValueError(f"{path} doesn't split texts by a pattern")
         self.pattern = regex.compile(split["pattern"]["Regex"] + "|[ ]")
         self.remembered = remembered
-        self.words: dict[str, bytes] = {"": b""}
+        self._forget()
+
+    def _forget(self) -> None:
+        # hashes of the known words in order, and where each one's ids lie
+        self.words = np.zeros(0, np.uint64)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
         self.parts: dict[str, bytes] = {" ": _BREAK}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # these are white space to every tokenizer; rarer kinds stay inside a word
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        found = split_words(texts)
+        distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self.words) > self.remembered:
-            self.words, self.parts = {"": b""}, {" ": _BREAK}
-        found = [list(map(self.words.get, words)) for words in split]
-        lacking = [i for i, ids in enumerate(found) if None in ids]
-        if lacking:
-            self._learn(list({w for i in lacking for w, ids in zip(split[i], found[i]) if ids is None}))
-            for i in lacking:
-                found[i] = map(self.words.__getitem__, split[i])
-        return [b"".join(ids) for ids in found]
-
-    def _learn(self, words: list[str]) -> None:
+            self._forget()
+        new = ~np.isin(distinct, self.words, assume_unique=True)
+        if new.any():
+            data, at = found.data.tobytes(), first[new]
+            spans = zip(found.starts[at].tolist(), found.ends[at].tolist())
+            self._learn(distinct[new], [data[i:j].decode() for i, j in spans])
+        place = np.searchsorted(self.words, distinct)
+        starts, sizes = self.starts[place][which], self.sizes[place][which]
+        ends = np.cumsum(np.r_[0, sizes])
+        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[found.bounds].tolist()
+        return [ids[i:j].tobytes() for i, j in zip(bounds, bounds[1:])]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         coded = self._coded(" ".join(words))
-        if len(coded) != len(words):  # a word holds white space of another kind
+        if len(coded) != len(words):  # a word holds white space beyond ASCII
             coded = [b"".join(self._coded(w)) for w in words]
-        self.words.update(zip(words, coded))
+        sizes = np.array([len(c) // 4 for c in coded], np.int64)
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(coded), "<u4")])
+        at = np.searchsorted(self.words, hashes)
+        self.words = np.insert(self.words, at, hashes)
+        self.starts = np.insert(self.starts, at, starts)
+        self.sizes = np.insert(self.sizes, at, sizes)
 
     def _coded(self, text: str) -> list[bytes]:
         """Ids of what stands between spaces."""
@@ -98,7 +114,7 @@ def _pieces(tokenizer: str, size: int, end: int):
             _ENCODERS[tokenizer] = TokenIds(tokenizer)
         for batch in bounded(batches, max_bytes=4 << 20):
             rows = []
-            for i, ids in enumerate(_ENCODERS[tokenizer].encode([t or "" for t in batch.column("text").to_pylist()])):
+            for i, ids in enumerate(_ENCODERS[tokenizer].encode(batch.column("text"))):
                 ids += stop
                 rows += [(i, at // 4, ids[at : at + 4 * size], len(ids) // 4) for at in range(0, len(ids), 4 * size)]
             doc, start, ids, total = zip(*rows)
