@@ -48,7 +48,7 @@ from tabkit.operators.network import (
 )
 from tabkit.operators.splits import key_bucket
 from tabkit.sources.records import read_record_file
-from tabkit.plans.colic import KEPT_OUTCOMES, LABEL, Preparation, load_records, prepare, prepare_labeled, split_rows
+from tabkit.plans.colic import KEPT_OUTCOMES, LABEL, Preparation, load_prepared, load_records, prepare, split_rows, write_diagnostics
 
 # Step sizes tried when tuning the network.
 STEP_SIZES = (0.01, 0.001, 0.0015)
@@ -65,7 +65,7 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 def split_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared colic rows with their keyed ``bucket`` and ``is_train``."""
-    return split_rows(prepare_labeled(spark, tables_dir))
+    return split_rows(load_prepared(spark, tables_dir))
 
 
 def written_split(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -226,9 +226,10 @@ def classify_record_file(spark: SparkSession, path: str, home: str, step_sizes=S
 
 
 def classify_records(records: DataFrame, home: str, step_sizes=STEP_SIZES) -> Classification:
-    """Prepare parsed records (with the preparation's diagnostics), split, tune, refit,
-    keep the model under ``home`` and score the test rows."""
+    """Prepare parsed records (and write the preparation's diagnostics), split, tune,
+    refit, keep the model under ``home`` and score the test rows."""
     spark = records.sparkSession
+    write_diagnostics(records, storage.fresh_folder(spark, "reports", "colic-preparation"))
     preparation = prepare(records)
     rows = written_split(spark, split_rows(preparation.prepared))
     train = rows.filter("is_train").drop("is_train")
@@ -286,7 +287,7 @@ def score_with(model: PipelineModel, prepared: DataFrame) -> DataFrame:
 def score_records(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Score every prepared row with the newest model kept under ``home``, by default the
     one that :func:`classify_end_to_end` kept for these tables."""
-    return score_with(model_for(spark, home or model_home(spark, tables_dir)), prepare_labeled(spark, tables_dir))
+    return score_with(model_for(spark, home or model_home(spark, tables_dir)), load_prepared(spark, tables_dir))
 
 
 def model_for(spark: SparkSession, home: str) -> PipelineModel:

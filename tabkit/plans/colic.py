@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit import storage
 from tabkit.functions.casts import decimal_or_null, integer_or_null
 from tabkit.functions.names import snake_names
 from tabkit.functions.text import strip_one_cr
 from tabkit.operators.aggregates import group_count
 from tabkit.operators.cleaning import complete_rows, missing_profile
 from tabkit.operators.ordering import preview
+from tabkit.operators.profiling import schema_table
 from tabkit.operators.selection import filter_in_values
 from tabkit.operators.splits import with_split
 from tabkit.sources.records import RECORD_FIELDS, parse_record_lines, rewrite_line_as_csv
@@ -91,6 +93,31 @@ def prepare(records: DataFrame) -> Preparation:
     )
 
 
+def write_diagnostics(records: DataFrame, folder: str) -> dict[str, str]:
+    """Write what a preparation reports about its parsed records as tables under
+    ``folder`` (a new folder), and return the path of each: ``schema``, a ten-row
+    ``preview``, ``outcomes`` (records and prepared rows per outcome text) and
+    ``rows_removed``.  The records are counted once; the totals come from ``outcomes``."""
+    spark = records.sparkSession
+    paths = {name: f"{folder}/{name}" for name in ("schema", "preview", "outcomes", "rows_removed")}
+    schema_table(records).write.parquet(paths["schema"])
+    preview(records, 10).write.parquet(paths["preview"])
+    prepared = outcome_kept() & decimal_or_null(F.col(TEMPERATURE)).isNotNull()
+    records.groupBy(OUTCOME).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(prepared).alias("prepared")
+    ).write.parquet(paths["outcomes"])
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0).cast("long"))
+    kept = total(F.when(outcome_kept(), F.col("records")))
+    spark.read.parquet(paths["outcomes"]).agg(
+        total("records").alias("records"),
+        kept.alias("outcome_kept"),
+        (total("records") - kept).alias("removed_by_outcome"),
+        total("prepared").alias("prepared"),
+        (kept - total("prepared")).alias("removed_by_gaps"),
+    ).write.parquet(paths["rows_removed"])
+    return paths
+
+
 def removal_counts(records: DataFrame) -> DataFrame:
     """Records, those kept by the outcome filter and those left after the temperature
     check, with the rows each step removes, in one pass."""
@@ -160,9 +187,17 @@ def prepared_rows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return removal_counts(load_records(spark, tables_dir))
 
 
+def load_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labeled colic rows, without reports on how they came about."""
+    return labeled_rows(load_records(spark, tables_dir))
+
+
 def prepare_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labeled colic rows the classifier trains and tests on."""
-    return prepare(load_records(spark, tables_dir)).prepared
+    """The labeled colic rows the classifier trains and tests on.  What the preparation
+    reports is written to a new folder of the session's shared folder."""
+    records = load_records(spark, tables_dir)
+    write_diagnostics(records, storage.fresh_folder(spark, "reports", "colic-preparation"))
+    return labeled_rows(records)
 
 
 def complete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,13 +227,13 @@ def split_rows(prepared: DataFrame) -> DataFrame:
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed bucket and side (training or test) of every prepared row."""
-    return split_rows(prepare_labeled(spark, tables_dir)).select("line_id", "bucket", "is_train")
+    return split_rows(load_prepared(spark, tables_dir)).select("line_id", "bucket", "is_train")
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows per label with their share; the majority share is the accuracy a
     classifier must beat."""
-    train = split_rows(prepare_labeled(spark, tables_dir)).filter("is_train")
+    train = split_rows(load_prepared(spark, tables_dir)).filter("is_train")
     counts = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))
     total = counts.select(F.sum("rows")).scalar()
     return counts.select(LABEL, "rows", (F.col("rows") / total).cast("double").alias("share"))
@@ -213,7 +248,7 @@ def outcome_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     how many lived (label 1) and died (label 2), and the share that died.  A missing
     value is the category ' ', as the model sees it.  One pass: the three features
     are unpivoted and counted together."""
-    prepared = prepare_labeled(spark, tables_dir)
+    prepared = load_prepared(spark, tables_dir)
     long = prepared.select(
         F.inline(
             F.array(

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from tabkit import storage
 from tabkit.functions.flags import any_flag_set, flag_set
 from tabkit.operators.aggregates import distinct_values, group_count, mean, row_count, value_counts
 from tabkit.operators.cleaning import complete_rows, is_complete, missing_profile, rows_removed, table_shape
 from tabkit.operators.ordering import preview, top_k
+from tabkit.operators.profiling import schema_table
 from tabkit.operators.selection import project, rename
 from tabkit.sources.tables import SCREENING, read_table
 
@@ -79,24 +81,43 @@ def diabetic_women(df: DataFrame):
     return flag_set("diabetes") & (F.col("sex") == F.lit(FEMALE))
 
 
-def report_row(df: DataFrame) -> DataFrame:
-    """The scalar answers in one aggregation pass over the loaded table."""
-    complete = is_complete(df)
+def answer_flags(df: DataFrame) -> DataFrame:
+    """Each row's ``response_id`` and what the scalar answers need of it, in columns of
+    fixed width."""
+    return df.select(
+        "response_id",
+        is_complete(df).alias("complete"),
+        flag_set("contact").alias("contact"),
+        any_flag_set(RISK_CONDITIONS).alias("at_risk"),
+        any_flag_set(SYMPTOMS).alias("symptomatic"),
+        flag_set("travelled").alias("travelled"),
+        F.when(diabetic_women(df), F.col("age")).alias("diabetic_woman_age"),
+    )
+
+
+def report_totals(flags: DataFrame, columns: int) -> DataFrame:
+    """The scalar answers from :func:`answer_flags` of a table with so many columns."""
+    complete = F.col("complete")
     n = F.count(F.lit(1))
     clean = F.count_if(complete)
-    return df.agg(
+    return flags.agg(
         n.alias("loaded_rows"),
         (n - clean).alias("removed_rows"),
         clean.alias("clean_rows"),
-        F.lit(len(df.columns)).cast("int").alias("clean_columns"),
-        F.count_if(complete & flag_set("contact")).alias("contact_count"),
-        F.count_if(complete & any_flag_set(RISK_CONDITIONS)).alias("risk_people"),
-        F.count_if(complete & any_flag_set(SYMPTOMS)).alias("symptom_people"),
-        F.count_if(complete & flag_set("travelled")).alias("travellers"),
-        F.avg(F.when(complete & diabetic_women(df), F.col("age"))).cast("double").alias("diabetic_women_mean_age"),
+        F.lit(columns).cast("int").alias("clean_columns"),
+        F.count_if(complete & F.col("contact")).alias("contact_count"),
+        F.count_if(complete & F.col("at_risk")).alias("risk_people"),
+        F.count_if(complete & F.col("symptomatic")).alias("symptom_people"),
+        F.count_if(complete & F.col("travelled")).alias("travellers"),
+        F.avg(F.when(complete, F.col("diabetic_woman_age"))).cast("double").alias("diabetic_women_mean_age"),
     )
 
 
+def report_row(df: DataFrame) -> DataFrame:
+    """The scalar answers in one aggregation pass over the loaded table."""
+    return report_totals(answer_flags(df), len(df.columns))
+
+
 @dataclass
 class SurveyAnswers:
     """Every answer of the survey, as lazy DataFrames over one loaded table."""
@@ -164,8 +185,8 @@ ANSWER_TABLES = (
 
 
 def write_answers(spark: SparkSession, loaded: DataFrame, folder: str) -> dict[str, str]:
-    """Write every survey answer as a Parquet table under ``folder`` (a new folder)
-    and return the path of each.
+    """Write every survey answer as a Parquet table under ``folder`` (a new folder), with
+    the loaded table's ``schema`` and a ten-row ``preview``, and return the path of each.
 
     The complete rows are written once first.  Every later answer reads that table,
     so it scans only the columns it uses instead of re-checking all 21 columns of
@@ -174,9 +195,10 @@ def write_answers(spark: SparkSession, loaded: DataFrame, folder: str) -> dict[s
     complete_rows(loaded).write.parquet(clean_path)
     answers = survey_questions(loaded, complete=spark.read.parquet(clean_path))
     paths = {"complete_rows": clean_path}
-    for name in ANSWER_TABLES:
+    tables = {"schema": schema_table(loaded), "preview": answers.preview}
+    for name, table in (tables | {name: getattr(answers, name) for name in ANSWER_TABLES}).items():
         paths[name] = f"{folder}/{name}"
-        getattr(answers, name).write.parquet(paths[name])
+        table.write.parquet(paths[name])
     return paths
 
 
@@ -193,14 +215,22 @@ def load_export(spark: SparkSession, path: str, *, infer: bool = False) -> DataF
     return read_csv(spark, path, schema=None if infer else SCREENING_SCHEMA)
 
 
+def answer_export(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Answer the whole survey from a CSV export: every answer becomes a table under
+    ``folder`` (see :func:`write_answers`), and the scalar answers are returned."""
+    return spark.read.parquet(write_answers(spark, load_export(spark, path), folder)["report"])
+
+
 def _answers(spark: SparkSession, tables_dir: str) -> SurveyAnswers:
     return survey_questions(load_screening(spark, tables_dir))
 
 
 def screening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded, removed and kept, columns, contacts, risk and symptom counts,
-    travellers and the mean age of diabetic women, as one row."""
-    return _answers(spark, tables_dir).report
+    travellers and the mean age of diabetic women, as one row.  Every other answer is
+    written beside it in a new folder of the session's shared folder."""
+    folder = storage.fresh_folder(spark, "answers", "screening")
+    return spark.read.parquet(write_answers(spark, load_screening(spark, tables_dir), folder)["report"])
 
 
 def screening_rows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,7 +377,7 @@ def screening_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scalar answers with each response counted once: exact repeats of a
     response (rows sharing a response id are copies) are removed first.  Compared
     with :func:`screening_report`, it shows how much the repeats inflate each count.
-    The deduplication aggregates partially, so even a much-repeated id costs one row
-    per partition before the shuffle."""
+    Rows shrink to an id, an age and flags first, and the deduplication aggregates
+    partially, so even a much-repeated id shuffles one short row per partition."""
     loaded = load_screening(spark, tables_dir)
-    return report_row(loaded.dropDuplicates(["response_id"]))
+    return report_totals(answer_flags(loaded).dropDuplicates(["response_id"]), len(loaded.columns))
