@@ -5,6 +5,10 @@ signatures by a different run of hashes, so texts with long common prefixes stan
 by side.  Neighbours are candidates: in sparse regions any common prefix will do, in
 dense ones it must be longer.  Candidates that the whole signatures support are compared
 on their full shingle sets, and the links that hold are joined to components.
+
+Texts that share a prefix with more others than a look ahead covers are a crowd.  Edited
+copies of one original are like it but not like each other, so each member of a crowd is
+compared with every other that isn't in its group yet.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ SHINGLE = 5
 ORDERS, DEPTH = 12, 6
 #: How many places ahead a text looks for candidates in each order.
 REACH = 6
+#: Texts and shingles in one block of a crowd; blocks are compared in tasks of their own.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 _HASHES = ORDERS * DEPTH
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, _HASHES, dtype=np.uint64) | np.uint64(1)
 
@@ -94,14 +100,32 @@ def _orders(batches):
             )
 
 
+def _found(a=(), b=None, agreeing=None, crowd=None, n_shingles=None) -> pa.RecordBatch:
+    """Candidate pairs, or members of crowds."""
+    columns = {"a": (a, pa.int64()), "b": (b, pa.int64()), "agreeing": (agreeing, pa.int32()), "crowd": (crowd, pa.int64()), "n_shingles": (n_shingles, pa.int64())}
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(len(a), kind) if x is None else pa.array(x).cast(kind) for x, kind in columns.values()], names=list(columns)
+    )
+
+
+def _central(brief: np.ndarray) -> int:
+    """The signature that agrees most with the commonest value of each hash."""
+    counts = np.bincount((brief + 256 * np.arange(_HASHES)).ravel(), minlength=256 * _HASHES)
+    return int((brief == counts.reshape(_HASHES, 256).argmax(1)).sum(1).argmax())
+
+
 def _neighbours(threshold: float):
-    """Candidate pairs of one sorted run, whose last rows are kept for the next batch."""
+    """Candidate pairs of one sorted run, whose last rows are kept for the next batch,
+    and the members of crowds.  Runs at either end may go on elsewhere, so they count as
+    crowds whatever their length."""
     # six standard errors below the threshold: a pair above it is never passed over
     agree = _HASHES * threshold - 6 * np.sqrt(_HASHES * threshold * (1 - threshold))
 
     def pairs(batches):
-        held = None
+        held = edge = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             table = pa.Table.from_batches([*([held] if held is not None else []), batch]).combine_chunks()
             old = held.num_rows if held is not None else 0
             n = table.num_rows
@@ -126,12 +150,29 @@ def _neighbours(threshold: float):
                 agreeing.append(equal[alike])
                 left.append(doc[i[alike]])
                 right.append(doc[j[alike]])
+            prefix = (key[:, 0].astype(np.int64) << 32 | key[:, 1]) ^ tree
+            edge = prefix[0] if edge is None else edge
+            crowded = prefix == edge
+            full = prefix[:-REACH] == prefix[REACH:]
+            for step in range(REACH + 1 if n > REACH else 0):
+                crowded[step : step + len(full)] |= full
+            members = np.flatnonzero(crowded)
+            for run in np.split(members, np.flatnonzero(np.diff(prefix[members])) + 1):
+                if len(run) > REACH:  # an original, if there is one, joins most of its copies
+                    centre = run[_central(brief[run])]
+                    equal = (brief[run] == brief[centre]).sum(1)
+                    alike = (equal >= agree) & (run != centre)
+                    agreeing.append(equal[alike])
+                    left.append(doc[run[alike]])
+                    right.append(np.full(alike.sum(), doc[centre]))
             a, b = np.concatenate(left), np.concatenate(right)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.concatenate(agreeing).astype(np.int32))],
-                names=["a", "b", "agreeing"],
-            )
+            yield _found(np.minimum(a, b), np.maximum(a, b), np.concatenate(agreeing))
+            yield _found(doc[members], crowd=prefix[members], n_shingles=size[members])
             held = table.slice(max(0, n - REACH)).combine_chunks().to_batches()[0]
+            last = prefix[-REACH:] == prefix[-1]
+            end = _found(doc[-REACH:][last], crowd=prefix[-REACH:][last], n_shingles=size[-REACH:][last])
+        if held is not None:
+            yield end
 
     return pairs
 
@@ -152,6 +193,93 @@ def _confirm(threshold: float):
     return confirm
 
 
+def _common(sets: list[np.ndarray], left: np.ndarray) -> np.ndarray:
+    """How many shingles each of the ``left`` sets shares with each of the others."""
+    text = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    n = shingle.max() + 1
+    shared = (np.bincount(shingle[left[text]], minlength=n) > 0) & (np.bincount(shingle[~left[text]], minlength=n) > 0)
+    text, shingle = text[shared[shingle]], (np.cumsum(shared) - 1)[shingle[shared[shingle]]]
+    order = np.argsort(shingle, kind="stable")
+    text, shingle = text[order], shingle[order]
+    common = np.zeros((left.sum(), (~left).sum()), np.int64)
+    width = 4096
+    for lo in range(0, int(shared.sum()), width):
+        part = slice(*np.searchsorted(shingle, [lo, lo + width]))
+        has = np.zeros((len(sets), width), np.float32)
+        has[text[part], shingle[part] - lo] = 1
+        common += (has[left] @ has[~left].T).astype(np.int64)
+    return common
+
+
+def _across(threshold: float):
+    """Links between two blocks of a crowd that join groups."""
+    percent = round(100 * threshold)
+
+    def links(table: pa.Table) -> pa.Table:
+        left = table["outside"].to_numpy()
+        found = []
+        if left.any() and not left.all():
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+            size = np.array([len(x) for x in sets])
+            doc, group = table["doc_id"].to_numpy(), table["component"].to_numpy()
+            common = _common(sets, left)
+            alike = 100 * common >= percent * (size[left][:, None] + size[~left] - common)
+            alike &= group[left][:, None] != group[~left]
+            above: dict[int, int] = {}
+
+            def top(x: int) -> int:
+                while x in above:
+                    above[x] = x = above.get(above[x], above[x])
+                return x
+
+            for i, j in zip(*(x.tolist() for x in np.nonzero(alike))):
+                a, b = top(int(group[left][i])), top(int(group[~left][j]))
+                if a != b:
+                    above[a] = b
+                    found.append((int(doc[left][i]), int(doc[~left][j])))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return links
+
+
+def _crowd_links(crowds: DataFrame, groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts of one crowd that are in different groups so far.
+
+    Of two such texts one at least is outside the crowd's largest group, so only those
+    are compared with all.
+    """
+    placed = crowds.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
+    )
+    blocks = lambda n, shingles: F.ceil(F.greatest(n / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+    split = (
+        placed.groupBy("crowd", "component")
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+        .groupBy("crowd")
+        .agg(F.max(F.struct("n", "s", "component")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+        .where("n > main.n")
+        .select(
+            "crowd",
+            F.col("main.component").alias("main"),
+            blocks(F.col("n") - F.col("main.n"), F.col("s") - F.col("main.s")).alias("rows"),
+            blocks(F.col("n"), F.col("s")).alias("columns"),
+        )
+    )
+    placed = placed.join(split, "crowd")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    one = lambda n: F.pmod(F.hash("doc_id"), F.col(n))
+    texts = ["crowd", "doc_id", "component"]
+    outside = placed.where("component <> main").select(*texts, F.lit(True).alias("outside"), one("rows").alias("row"), every("columns").alias("column"))
+    everyone = placed.select(*texts, F.lit(False).alias("outside"), every("rows").alias("row"), one("columns").alias("column"))
+    return (
+        outside.unionAll(everyone)
+        .join(sets, "doc_id")
+        .groupBy("crowd", "row", "column")
+        .applyInArrow(_across(threshold), "a long, b long")
+    )
+
+
 def _sets(batches):
     for batch in bounded(batches, max_bytes=2 << 20):
         shingles, bounds = _shingle_sets(batch.column("text"))
@@ -171,8 +299,9 @@ def link_near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     id that links lead to (its own if there are none).
 
     Texts with equal sets are first merged into one, so groups of copies cost no more
-    than one text.  A link is missed only if none of the orders brings its two texts
-    near each other.
+    than one text.  A link is missed only if its two texts share the first two hashes of
+    none of the orders and aren't near each other in any: at a similarity of 0.8, five in
+    a million.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, print_a long, print_b long, signature binary"
@@ -182,17 +311,19 @@ def link_near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
         signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature")),
         "classes",
     )
-    near = written(
+    found = written(
         classes.select(F.col("first").alias("doc_id"), "n_shingles", "signature")
         .mapInArrow(_orders, "tree int, key binary, doc_id long, n_shingles long, brief binary")
         .repartitionByRange("tree", "key", "doc_id")
         .sortWithinPartitions("tree", "key", "doc_id")
-        .mapInArrow(_neighbours(threshold), "a long, b long, agreeing int")
-        .groupBy("a", "b")
-        .agg(F.max("agreeing").alias("agreeing")),
+        .mapInArrow(_neighbours(threshold), "a long, b long, agreeing int, crowd long, n_shingles long")
+        .groupBy("a", "b", "crowd")
+        .agg(F.max("agreeing").alias("agreeing"), F.max("n_shingles").alias("n_shingles")),
         "candidates",
     )
-    ids = near.select(F.col("a").alias("doc_id")).unionAll(near.select(F.col("b").alias("doc_id"))).distinct()
+    near = found.where("b is not null").select("a", "b", "agreeing")
+    crowds = found.where("b is null").select("crowd", F.col("a").alias("doc_id"), "n_shingles")
+    ids = found.select(F.col("a").alias("doc_id")).unionAll(near.select(F.col("b").alias("doc_id"))).distinct()
     sets = written(texts.join(ids, "doc_id").mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -213,7 +344,11 @@ def link_near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
         .join(of("b"), "b", "left")
         .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     )
-    groups = smallest_reachable(links.unionAll(written(confirmed(apart), "links")))
+    links = links.unionAll(written(confirmed(apart), "links"))
+    groups = smallest_reachable(links)
+    across = written(_crowd_links(crowds, groups, sets, threshold), "links")
+    if not across.isEmpty():
+        groups = smallest_reachable(links.unionAll(across))
     grouped = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         *(F.col(c).alias(f"_{c}") for c in same), F.coalesce("component", "first").alias("component_id")
     )

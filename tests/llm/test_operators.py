@@ -132,6 +132,26 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.link_near_duplicates(nothing).count() == 0
 
 
+def test_differently_edited_copies_join_their_original(spark):
+    """The copies are like the original (0.86), but not like each other."""
+    rng = np.random.default_rng(4)
+    original = [f"w{k}" for k in range(204)]
+    texts = [original]
+    for i in range(1000):
+        copy = list(original)
+        for third, place in enumerate(rng.integers(5, 60, 3)):
+            copy[67 * third + place] = f"edit{i}x{third}"
+        texts.append(copy)
+    rng.shuffle(texts)
+    # pages of one template: only every other two are near copies
+    template = [f"t{k}" for k in range(180)]
+    for i in range(300):
+        texts.append(template + [f"own{i // 2}x{k}" for k in range(40)] + [f"end{i}"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {i: r.component_id for i, r in _by_id(near_duplicates.link_near_duplicates(docs, 0.85)).items()}
+    assert got == {i: 0 if i < 1001 else i - (i - 1001) % 2 for i in range(1301)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://a/{i} b", f"<p>{'ü' * (i % 7)}</p>" * 50) for i in range(40)] + [(40, None, None), (41, "x", ""), (None, "y", "z")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
