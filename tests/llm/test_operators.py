@@ -270,3 +270,32 @@ def test_quotes_link_replies(spark):
         6: (6, None, 1),
     }
     assert got[3].text == "Good." and got[5].text is None
+
+
+def test_equal_messages_are_told_apart(spark):
+    # made-up messages
+    mails = [
+        (1, "Shall we meet?"),
+        (2, "> Shall we meet?\nThanks!"),
+        (11, "The files are here."),
+        (12, "> The files are here.\nThanks!"),
+        (13, ">> Shall we meet?\n> Thanks!\nAt noon."),
+        (14, ">> The files are here.\n> Thanks!\nAll of them."),
+        (20, "Hello"),
+        (21, "> Hello\nHow are you?"),
+        (30, "Hello"),
+        (31, "> Hello\nWho is it?"),
+    ]
+    got = quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.reply_to) for r in got} == {
+        1: (1, None), 2: (1, 1), 13: (1, 2),
+        11: (11, None), 12: (11, 11), 14: (11, 12),
+        20: (20, None), 21: (20, 20), 30: (30, None), 31: (30, 30),
+    }
+
+
+def test_a_very_common_passage_has_its_last_author(spark):
+    # made-up messages, in more parts than one
+    mails = [(i, "Hello" if i % 50 == 0 else "> Hello") for i in range(3000)]
+    got = quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {i: i - i % 50 if i % 50 else None for i in range(3000)}
