@@ -72,7 +72,7 @@ def _authors(passages: DataFrame) -> DataFrame:
     )
     return (
         passages.withColumn("author", F.max(wrote).over(before))
-        .where("level = 1")
+        .where("level > 0")
         .join(F.broadcast(carried), ["passage", "part"], "left")
         .withColumn("author", F.coalesce("author", "carried"))
         .where("author is not null")
@@ -85,7 +85,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``messages`` has an integer ``message_id``, in the order of sending, and ``text``;
     other columns are ignored.  A message answers the one whose own words it quotes as a
     whole, with what that message quoted itself, or else the one of whose lines it quotes
-    most, counted in characters.  Only earlier messages can be answered; of several that wrote the same,
+    most, counted in characters.  If nobody wrote what is quoted directly, the next deeper
+    level counts.  Only earlier messages can be answered; of several that wrote the same,
     the last one is.
 
     Returns a row per message: ``conversation_id`` (the smallest id in it),

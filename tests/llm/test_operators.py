@@ -299,3 +299,10 @@ def test_a_very_common_passage_has_its_last_author(spark):
     mails = [(i, "Hello" if i % 50 == 0 else "> Hello") for i in range(3000)]
     got = quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
     assert {r.message_id: r.reply_to for r in got} == {i: i - i % 50 if i % 50 else None for i in range(3000)}
+
+
+def test_deeper_quotes_link_if_the_answered_message_is_missing(spark):
+    # made-up messages
+    mails = [(1, "Shall we meet?"), (2, None), (3, ">> Shall we meet?\n> lost\nAt noon.")]
+    got = quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {1: None, 2: None, 3: 1}
