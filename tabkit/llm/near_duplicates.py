@@ -287,7 +287,7 @@ def _sets(batches):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
 
-def link_near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
     ``docs`` has an integer ``doc_id``, which names one text, and ``text``; other columns
@@ -360,5 +360,5 @@ def link_near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and which document of each stays."""
-    linked = link_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    linked = link_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), threshold=0.85)
     return linked.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -127,11 +127,18 @@ def test_near_duplicates(docs, nothing):
         for b in sorted(i for i in sets if i):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 root[b] = root[a]
-    got = _by_id(near_duplicates.link_near_duplicates(docs))
+    got = _by_id(near_duplicates.link_near_duplicates(docs, 0.85))
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), root[i]) for i in sets}
     assert near_duplicates.link_near_duplicates(nothing).count() == 0
 
 
+def test_texts_four_fifths_alike_are_linked(spark):
+    words = [f"w{k}" for k in range(104)]
+    edited = words[:30] + ["x"] + words[31:60] + ["y"] + words[61:]  # 90 of 110 shingles
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates.link_near_duplicates(docs).collect()] == [1, 1]
+
+
 def test_differently_edited_copies_join_their_original(spark):
     """The copies are like the original (0.86), but not like each other."""
     rng = np.random.default_rng(4)
