@@ -28,6 +28,8 @@ LOOKALIKES = {
 FILLERS = ".-_*~"
 #: Log probability of leaving a symbol out of the restored word.
 _DROP = -2.0
+#: The same of writing a doubled letter once; high enough to leave common words alone.
+_SINGLE = -3.0
 
 # The character model knows a to z as 1 to 26, any other letter as 27, all else as 0.
 _SYMBOLS = 28
@@ -74,6 +76,8 @@ def _lattice(word: str) -> list[list[tuple[str, float]]]:
         options = [(c * k, -0.5 * (k - 1)) for c in letters for k in ((n,) if n < 3 and char.isalpha() else (1, 2)) if k <= n]
         if not char.isalpha():
             options.append(("", _DROP))
+        elif n == 2:
+            options.append((char, _SINGLE))
         steps.append(options or [("", 0.0)])
     return steps
 
@@ -97,7 +101,16 @@ def decode(word: str, model: np.ndarray) -> str:
     return max((score + model[a, b, 0], text) for (a, b), (score, text) in best.items())[1]
 
 
-def _suspicious(texts: pa.Array):
+def _doubled(data: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Places of second letters that the model would rather leave out."""
+    code = np.r_[0, 0, _CLASS[data], 0]
+    code[code < 0] = 27
+    at = np.flatnonzero((code[1:-2] == code[2:-1]) & (code[2:-1] > 0) & (code[2:-1] < 27))
+    before, letter, after = code[at], code[at + 1], code[at + 3]
+    return at[model[before, letter, letter] + model[letter, letter, after] < model[before, letter, after] + _SINGLE]
+
+
+def _suspicious(texts: pa.Array, model: np.ndarray):
     """Runs of words that look obfuscated: text, first byte and byte past the last one."""
     words = split_words(texts, GRAPHIC)
     data = words.data
@@ -105,22 +118,29 @@ def _suspicious(texts: pa.Array):
         return
     letter, odd = _IS_LETTER[data], _IS_LOOKALIKE[data] | _IS_FILLER[data]
     mark = np.zeros(len(data), bool)
-    # a symbol between letters, a lookalike before a letter, or three of one letter
-    mark[2:] |= letter[:-2] & odd[1:-1] & letter[2:]
-    mark[1:] |= _IS_LOOKALIKE[data[:-1]] & letter[1:]
+    # symbols between letters, a lookalike beside a letter, an unlikely doubled letter, or
+    # three of one letter
+    edge = np.flatnonzero(np.diff(np.r_[False, odd, False].astype(np.int8)))
+    first, past = edge[::2], edge[1::2]
+    mark[first[(first > 0) & (past < len(data)) & letter[first - 1] & letter[np.minimum(past, len(data) - 1)]]] = True
+    mark[1:] |= _IS_LOOKALIKE[data[:-1]] & letter[1:] | letter[:-1] & _IS_LOOKALIKE[data[1:]]
+    mark[_doubled(data, model)] = True
     mark[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
     marked = np.zeros(len(words.starts), bool)
     where = np.flatnonzero(mark)
     word = np.searchsorted(words.starts, where, "right") - 1
     marked[word[(words.starts[word] < where) & (where < words.ends[word])]] = True
-    # three single letters or more in a row are one word set apart
+    # three single letters or more in a row are one word set apart, also with marks between
     characters = np.concatenate([[0], np.cumsum(_CLASS[data] >= 0)])
     width = characters[words.ends] - characters[words.starts]
     single = (words.ends - words.starts <= 4) & (width == 1) & (letter | _IS_LOOKALIKE[data])[words.starts]
+    letters = np.concatenate([[0], np.cumsum(single)])
+    fillers = np.concatenate([[0], np.cumsum(_IS_FILLER[data])])
+    single |= fillers[words.ends] - fillers[words.starts] == words.ends - words.starts
     text = np.searchsorted(words.bounds, np.arange(len(single)), "right") - 1
     edge = np.flatnonzero(np.r_[True, (single[1:] != single[:-1]) | (text[1:] != text[:-1])])
     for i, j in zip(edge.tolist(), [*edge[1:].tolist(), len(single)]):
-        if single[i] and j - i >= 3:
+        if single[i] and letters[j] - letters[i] >= 3:
             yield int(text[i]), int(words.starts[i]), int(words.ends[j - 1])
         else:
             for k in (np.flatnonzero(marked[i:j]) + i).tolist():
@@ -142,7 +162,7 @@ def restorer(model: np.ndarray, remembered: int = 200_000) -> Callable[[pa.Array
         data, at = text_bytes(texts)
         parts: dict[int, list[bytes]] = {}
         done: dict[int, int] = {}
-        for text, start, end in _suspicious(texts):
+        for text, start, end in _suspicious(texts, model):
             parts.setdefault(text, []).extend((data[done.get(text, at[text]) : start].tobytes(), restored(data[start:end].tobytes())))
             done[text] = end
         if not parts:

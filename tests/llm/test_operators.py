@@ -255,6 +255,10 @@ def test_toxic_words_are_found_behind_odd_spelling(spark, docs):
     got = _by_id(toxicity.score_toxicity(spark.createDataFrame(tries, "doc_id long, text string"), letters, model))
     assert got[0].score > 0.5 and got[1].score > 0.5 and got[2].score < 0.3 and got[3].score < 0.3
     assert toxicity.score_toxicity(docs, letters, model).count() == len(DOCS)
+    # deliberately obfuscated spellings
+    odd = ["idio7", "idioot", "i--d--i--o--t", "i - d - i - o - t", "id!o7,", "idiot!"]
+    tries = spark.createDataFrame([(i, f"such an {x} here") for i, x in enumerate(odd)], "doc_id long, text string")
+    assert {odd[r.doc_id] for r in toxicity.score_toxicity(tries, letters, model).where("score > 0.5").collect()} == set(odd)
 
 
 def test_quotes_link_replies(spark):
