@@ -176,6 +176,19 @@ def restorer(model: np.ndarray, remembered: int = 200_000) -> Callable[[pa.Array
     return restore
 
 
+def _telling(counts: DataFrame, clean: int, toxic: int) -> DataFrame:
+    """Words that tell, with the share of toxic and of clean texts that have them.
+
+    Standard errors are taken from the likelihood ratio.  The difference of the shares
+    would let chance finds pass: where few texts are toxic, a word in three of them.
+    """
+    p1, p0 = (F.col("toxic") + 0.5) / (toxic + 1), (F.col("clean") + 0.5) / (clean + 1)
+    mean = (F.col("toxic") + F.col("clean") + 1) / (toxic + clean + 2)
+    apart = lambda p: p * F.log(p / mean) + (1 - p) * F.log((1 - p) / (1 - mean))
+    ratio = 2 * ((toxic + 1) * apart(p1) + (clean + 1) * apart(p0))
+    return counts.where((ratio > 5**2) & (p1 > 3 * p0)).select("word", p1.alias("p1"), p0.alias("p0"))
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, characters: np.ndarray, held_out: int = 2, parts: int = 4, per_class: int = 5000
 ) -> tuple[np.ndarray, np.ndarray, float]:
@@ -184,7 +197,7 @@ def train_toxicity(
 
     Words are counted once per document, over at most ``per_class`` documents of each
     label and one of each set of exact copies.  A word tells if it is clearly (five
-    standard errors) more common in toxic texts and in at least 2% of them.
+    standard errors) more common in toxic texts, however rare it is.
     """
     sample, totals = labelled_sample(labels, "toxic", held_out, parts, per_class)
     rows = (
@@ -216,12 +229,8 @@ def train_toxicity(
     texts = found.where("word = 0").first()
     if not texts or not texts.clean or not texts.toxic:
         return np.zeros(0, np.uint64), np.zeros(0), prior
-    rare = found.where((F.col("word") != 0) & (F.col("toxic") * 50 >= texts.toxic)).toPandas()
-    p1, p0 = (rare.toxic + 0.5) / (texts.toxic + 1), (rare.clean + 0.5) / (texts.clean + 1)
-    mean = (rare.toxic + rare.clean + 1) / (texts.toxic + texts.clean + 2)
-    error = np.sqrt(mean * (1 - mean) * (1 / texts.toxic + 1 / texts.clean))
-    tells = ((p1 - p0) / error > 5) & (p1 > 3 * p0)
-    word, p1, p0 = rare.word[tells].to_numpy(np.int64).view(np.uint64), p1[tells].to_numpy(), p0[tells].to_numpy()
+    telling = _telling(found.where("word <> 0"), texts.clean, texts.toxic).toPandas()
+    word, p1, p0 = telling.word.to_numpy(np.int64).view(np.uint64), telling.p1.to_numpy(), telling.p0.to_numpy()
     absent = np.log((1 - p1) / (1 - p0))
     order = np.argsort(word)
     return word[order], (np.log(p1 / p0) - absent)[order], prior + float(absent.sum())

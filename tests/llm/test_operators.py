@@ -261,6 +261,19 @@ def test_toxic_words_are_found_behind_odd_spelling(spark, docs):
     assert {odd[r.doc_id] for r in toxicity.score_toxicity(tries, letters, model).where("score > 0.5").collect()} == set(odd)
 
 
+def test_rare_words_tell(spark):
+    """Sixty invented insults, each in less than 2% of the toxic texts."""
+    insults = [f"{a}{b}{c}on" for a in "bdgk" for b in "aeu" for c in "lmnrs"]
+    rows = [(i, f"{_prose(i, 8)} " + (insults[i // 4 % 60] if i % 4 == 0 else "fine"), int(i % 4 == 0)) for i in range(4800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    letters = toxicity.character_model(docs)
+    model = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), letters)
+    assert len(model[0]) >= 55
+    tries = spark.createDataFrame([(i, f"what a {x}") for i, x in enumerate([*insults, "day"])], "doc_id long, text string")
+    high = {r.doc_id for r in toxicity.score_toxicity(tries, letters, model).where("score > 0.5").collect()}
+    assert len(high) >= 55 and 60 not in high
+
+
 def test_quotes_link_replies(spark):
     # made-up messages
     mails = [
