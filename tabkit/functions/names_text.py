@@ -20,6 +20,11 @@ def _nfc_udf():
     return F.pandas_udf(nfc, StringType())
 
 
+def composed(text: Column) -> Column:
+    """The text in Unicode NFC, so that composed and decomposed accents are equal."""
+    return _nfc_udf()(text)
+
+
 def normalized_name(name: Column) -> Column:
     """A name as typed, made comparable: composed accents (NFC), runs of whitespace
     made one space, ends trimmed, lower case."""

@@ -2,9 +2,31 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every character that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+# Small letters with accents, up to the end of the Latin blocks, and what is left without.
+_ACCENTED = {c: d for c in map(chr, range(0x80, 0x1F00)) if (d := unicodedata.normalize("NFD", c)[0]) in "abcdefghijklmnopqrstuvwxyz"}
+
+
+def trimmed(text: Column) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def single_spaced(text: Column) -> Column:
+    """Each run of white space made one space, and none at the ends."""
+    return F.btrim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+
+
+def without_accents(text: Column) -> Column:
+    """Lower-case text without accents, whether they are composed or not."""
+    return F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), "".join(_ACCENTED), "".join(_ACCENTED.values()))
+
 
 def strip_one_cr(line: Column) -> Column:
     """Remove one trailing carriage return, the remnant of a CR LF line break."""

@@ -408,8 +408,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str, weights=None) -> Data
 
 def mlp_train(spark: SparkSession, tables_dir: str, step_size: float = STEP_SIZE) -> DataFrame:
     """Fit the network on the training rows; one row describing the fit."""
-    rows = split_prepared(spark, tables_dir)
-    train = _persisted(rows.filter("is_train"))
+    train = _persisted(split_prepared(spark, tables_dir).filter("is_train").select(*NETWORK_INPUTS))
     try:
         model = chain(step_size).fit(train)
         summary = accuracy_of(model.transform(train), label_col=LABEL_INDEX).first()

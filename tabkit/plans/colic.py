@@ -62,12 +62,12 @@ def labeled_columns() -> list:
     return columns
 
 
-def labeled_rows(records: DataFrame, *, required=(TEMPERATURE,)) -> DataFrame:
+def labeled_rows(records: DataFrame, *, required=(TEMPERATURE,), keep=()) -> DataFrame:
     """Prepared rows from parsed records: the outcome filter, the four dropped fields,
     the temperature cast and the ``label``, then rows missing any ``required`` column
-    removed."""
+    removed.  Further columns named in ``keep`` stay."""
     kept = records.filter(outcome_kept())
-    return complete_rows(kept.select(*labeled_columns()), list(required))
+    return complete_rows(kept.select(*labeled_columns(), *keep), list(required))
 
 
 @dataclass

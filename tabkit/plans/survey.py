@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -139,20 +139,26 @@ class SurveyAnswers:
     travellers_by_sex: DataFrame
 
 
-def survey_questions(loaded: DataFrame, complete: DataFrame | None = None) -> SurveyAnswers:
+def survey_questions(loaded: DataFrame, complete: DataFrame | None = None, loaded_rows: int | None = None) -> SurveyAnswers:
     """Build every survey answer from the loaded table (nothing runs until an answer
     is used).  ``complete`` may supply the complete rows already computed (for
     example a table written by :func:`write_answers`); otherwise they are derived
-    from ``loaded``."""
+    from ``loaded``.  If ``loaded_rows`` says how many rows were loaded, no answer but the
+    preview reads ``loaded`` again."""
     clean = complete if complete is not None else complete_rows(loaded)
+    report, removed = report_row(loaded), rows_removed(loaded, is_complete(loaded))
+    if loaded_rows is not None:
+        n = F.lit(loaded_rows).cast("long")
+        report = report_row(clean).withColumns({"loaded_rows": n, "removed_rows": n - F.col("clean_rows")})
+        removed = clean.agg(n.alias("loaded_rows"), (n - F.count(F.lit(1))).alias("removed_rows"))
     contacts = clean.filter(flag_set("contact"))
     women = clean.filter(diabetic_women(clean))
     return SurveyAnswers(
         loaded=loaded,
         schema=loaded.schema,
         preview=preview(loaded, 10),
-        report=report_row(loaded),
-        rows_removed=rows_removed(loaded, is_complete(loaded)),
+        report=report,
+        rows_removed=removed,
         complete=clean,
         shape=table_shape(clean),
         youngest_fifty=project(
@@ -188,12 +194,13 @@ def write_answers(spark: SparkSession, loaded: DataFrame, folder: str) -> dict[s
     """Write every survey answer as a Parquet table under ``folder`` (a new folder), with
     the loaded table's ``schema`` and a ten-row ``preview``, and return the path of each.
 
-    The complete rows are written once first.  Every later answer reads that table,
-    so it scans only the columns it uses instead of re-checking all 21 columns of
-    the input; the written table also ends the lineage back to the input."""
+    The complete rows are written once first, and the loaded rows are counted on the
+    way.  Every later answer reads that table, so it scans only the columns it uses and
+    the input is read in full once; the written table also ends the lineage back to it."""
     clean_path = f"{folder}/complete_rows"
-    complete_rows(loaded).write.parquet(clean_path)
-    answers = survey_questions(loaded, complete=spark.read.parquet(clean_path))
+    seen = Observation()
+    complete_rows(loaded.observe(seen, F.count(F.lit(1)).alias("rows"))).write.parquet(clean_path)
+    answers = survey_questions(loaded, complete=spark.read.parquet(clean_path), loaded_rows=seen.get["rows"])
     paths = {"complete_rows": clean_path}
     tables = {"schema": schema_table(loaded), "preview": answers.preview}
     for name, table in (tables | {name: getattr(answers, name) for name in ANSWER_TABLES}).items():

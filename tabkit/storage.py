@@ -15,7 +15,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 COMMITTED = "_COMMITTED"
@@ -55,6 +55,14 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return new_version(job_path(spark, *parts))
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from a new table in the shared folder, so that later
+    steps neither compute them again nor depend on the executors that made them."""
+    path = fresh_folder(frame.sparkSession, "work", name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -3,11 +3,11 @@
 import pytest
 
 from tabkit import storage
-from tabkit.__main__ import jobs, main
+from tabkit.__main__ import JOB_NAMES, jobs, main
 
 
 def test_every_listed_job_exists():
-    assert len(jobs()) == 58
+    assert set(jobs()) == JOB_NAMES
 
 
 def test_runner_writes_a_new_folder(spark, tables_small):

@@ -2,10 +2,10 @@
 
 import pytest
 
-from tabkit.plans import classify, colic, files, query_sql, query_sql_names, survey, wordcount
+from tabkit.plans import classify, colic, drift, files, outbreaks, phrases, query_sql, query_sql_names, repair, survey, wordcount
 from tests.compare import assert_same_rows
 
-MODULES = (survey, colic, wordcount, classify, files)
+MODULES = (survey, repair, outbreaks, colic, drift, wordcount, phrases, classify, files)
 JOBS = {name: getattr(m, name) for name in query_sql_names() for m in MODULES if hasattr(m, name)}
 
 
