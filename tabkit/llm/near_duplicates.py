@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import smallest_reachable
+from .sieve import sieve
 from .tables import written
 from .words import GRAPHIC, bounded, mixed, split_words, windows
 
@@ -324,7 +325,9 @@ def link_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     near = found.where("b is not null").select("a", "b", "agreeing")
     crowds = found.where("b is null").select("crowd", F.col("a").alias("doc_id"), "n_shingles")
     ids = found.select(F.col("a").alias("doc_id")).unionAll(near.select(F.col("b").alias("doc_id"))).distinct()
-    sets = written(texts.join(ids, "doc_id").mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingles")
+    # few texts have candidates, so the others are left out before the join moves any
+    able = texts.where(sieve(ids)(F.col("doc_id")))
+    sets = written(able.join(ids, "doc_id").mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return (

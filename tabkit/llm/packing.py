@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         with open(path, encoding="utf-8") as file:
             split = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
         if (split["type"], split["behavior"], split["invert"]) != ("Split", "Removed", True):
@@ -59,6 +60,16 @@ class TokenIds:
         self.parts: dict[str, bytes] = {" ": _BREAK}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
+        # special tokens may stand within a word, so texts with one are encoded whole
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        ids = self._by_words(pc.if_else(pa.array(whole), None, texts) if whole.any() else texts)
+        for i in np.flatnonzero(whole).tolist():
+            ids[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
+
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
         found = split_words(texts)
         distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self.words) > self.remembered:

@@ -147,12 +147,15 @@ def _selected(query: Query, has: np.ndarray, rows: dict[str, int]) -> np.ndarray
     if query == _ALL:
         return np.ones(has.shape[1], bool)
     if query[0] == "has":
-        return has[rows[query[1]]]
+        # trigrams beyond ASCII aren't indexed, so any text may have them
+        return has[rows[query[1]]] if query[1] in rows else np.ones(has.shape[1], bool)
     each = [_selected(q, has, rows) for q in query[1]]
     return (np.logical_and if query[0] == "and" else np.logical_or).reduce(each)
 
 
 def _scanner(rules: tuple[Rule, ...]):
+    """Batches with the spans of each row's secrets."""
+
     def scan(batches):
         queries = [trigram_query(r.pattern) for r in rules]
         grams = sorted({g for q in queries for g in _trigrams(q) if g.isascii()})
@@ -178,7 +181,7 @@ def _scanner(rules: tuple[Rule, ...]):
             for each in spans:
                 each.sort(key=lambda s: (s["start"], order[s["kind"]]))
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, kind)], names=[*batch.schema.names, "spans"])
+            yield batch, pa.array(spans, kind)
 
     return scan
 
@@ -193,9 +196,12 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Matches of one rule don't overlap; those of different rules may.  Null and empty
     texts have no spans.  Each row gets a row, also where ids repeat.
     """
+    def find(batches):
+        for batch, spans in _scanner(rules)(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), spans], names=["doc_id", "spans"])
+
     narrow = docs.select("doc_id", "text")
-    kind = dict(narrow.dtypes)["doc_id"]
-    return narrow.mapInArrow(_scanner(rules), f"doc_id {kind}, text string, spans {_SPANS}").drop("text")
+    return narrow.mapInArrow(find, f"doc_id {dict(narrow.dtypes)['doc_id']}, spans {_SPANS}")
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
@@ -212,11 +218,9 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str =
         return "".join([*parts, text[done:]]) if spans else text
 
     def redact(batches):
-        for batch in _scanner(rules)(batches):
+        for batch, spans in _scanner(rules)(batches):
             at = batch.schema.get_field_index("text")
-            spans = batch.column("spans")
             hit = pc.list_value_length(spans).to_numpy(zero_copy_only=False) > 0
-            batch = batch.select(batch.schema.names[:-1])
             if hit.any():
                 texts = [masked(t.as_py(), s.as_py()) if h else t.as_py() for t, s, h in zip(batch.column(at), spans, hit)]
                 batch = batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))

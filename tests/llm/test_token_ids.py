@@ -9,9 +9,8 @@ from tabkit.llm.packing import TokenIds, default_tokenizer
 
 def test_ids_equal_the_tokenizers():
     # odd texts made up for the test: rare white space, loose accents, no words, repeats
-    texts = ["", None, " ", "A b\ta\nb", "x\x0by\x0cz", "a b\u0085c d", "café CAFÉ  ça", "it's 12345 --> ok!!", "日本語 🙂 <|endoftext|>", "word " * 3000]
+    texts = ["", None, " ", "A b\ta\nb", "x\x0by\x0cz", "a b\u0085c d", "café CAFÉ  ça", "it's 12345 --> ok!!", "日本語 🙂 <|endoftext|>", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>", "<|endoftext |>", "word " * 3000]
     whole = Tokenizer.from_file(default_tokenizer())
-    whole.encode_special_tokens = True
     expected = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
     for remembered in (1_500_000, 0):  # with nothing remembered, words are learnt anew
         ids = TokenIds(default_tokenizer(), remembered)
