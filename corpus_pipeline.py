@@ -10,31 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.llm import decontaminate, near_duplicates, packing, quality_rules, secrets
+from tabkit.llm.sieve import without
 from tabkit.llm.tables import written
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't among ``dropped``; those without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules let pass."""
     judged = quality_rules.judge_quality(docs)
-    return _without(docs, judged.where(quality_rules.base_failed() | ~F.col("passed")))
+    return without(docs, judged.where(quality_rules.base_failed() | ~F.col("passed")).select("doc_id"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     linked = near_duplicates.link_near_duplicates(docs)
-    return _without(docs, linked.where("doc_id <> component_id"))
+    return without(docs, written(linked.where("doc_id <> component_id").select("doc_id"), "copies"))
 
 
 def drop_test_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark items."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = decontaminate.contamination(decontaminate.find_test_passages(docs, items))
-    return _without(docs, found.where("contaminated"))
+    return without(docs, written(found.where("contaminated").select("doc_id"), "contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
