@@ -33,3 +33,23 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         labels = after.select("node", "component")
         if after.where("moved").isEmpty():
             return labels
+
+
+def with_more_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` of :func:`smallest_reachable` after ``links`` (``a``, ``b``) have joined some.
+
+    Links between the same two groups count as one, so however many there are, only one
+    for each pair of groups is followed."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+    low, high = F.coalesce("of_a", "a"), F.coalesce("of_b", "b")
+    joining = (
+        links.join(of("a"), "a", "left")
+        .join(of("b"), "b", "left")
+        .select(F.least(low, high).alias("a"), F.greatest(low, high).alias("b"))
+        .where("a <> b")
+        .distinct()
+    )
+    joined = smallest_reachable(joining)
+    nodes = groups.unionAll(joined.select("node", F.col("node").alias("component"))).dropDuplicates(["node"])
+    final = joined.select(F.col("node").alias("component"), F.col("component").alias("final"))
+    return written(nodes.join(final, "component", "left").select("node", F.coalesce("final", "component").alias("component")), "labels")

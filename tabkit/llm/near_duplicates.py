@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import smallest_reachable
+from .components import smallest_reachable, with_more_links
 from .sieve import sieve
 from .tables import written
 from .words import GRAPHIC, bounded, mixed, split_words, windows
@@ -339,19 +339,17 @@ def link_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     # Each text's likeliest partner first; then only the pairs that would still join groups.
     likeliest = near.groupBy("a").agg(F.max_by("b", F.struct("agreeing", "b")).alias("b"))
-    links = written(confirmed(likeliest), "links")
-    groups = smallest_reachable(links)
+    groups = smallest_reachable(written(confirmed(likeliest), "links"))
     of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
     apart = (
         near.join(of("a"), "a", "left")
         .join(of("b"), "b", "left")
         .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     )
-    links = links.unionAll(written(confirmed(apart), "links"))
-    groups = smallest_reachable(links)
+    groups = with_more_links(groups, written(confirmed(apart), "links"))
     across = written(_crowd_links(crowds, groups, sets, threshold), "links")
     if not across.isEmpty():
-        groups = smallest_reachable(links.unionAll(across))
+        groups = with_more_links(groups, across)
     grouped = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         *(F.col(c).alias(f"_{c}") for c in same), F.coalesce("component", "first").alias("component_id")
     )

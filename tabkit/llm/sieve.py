@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,11 @@ BITS = 26
 _PROBES = (0, BITS)
 
 
+def _bit(place: Column) -> Column:
+    """The number with the one bit that stands for a place within its word."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+
+
 def sieve(ids: DataFrame) -> Callable[[Column], Column]:
     """A test of ids that holds for all in the only column of ``ids`` and for few others;
     it never holds for null.  What reaches the driver is no larger than the sieve."""
@@ -28,22 +33,20 @@ def sieve(ids: DataFrame) -> Callable[[Column], Column]:
         ids.where(key.isNotNull())
         .select(F.explode(F.array(*places)).alias("place"))
         .groupBy(F.shiftright("place", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits"))
+        .agg(F.bit_or(_bit(F.col("place"))).alias("bits"))
         .toArrow()
     )
     words = np.zeros(1 << BITS - 6, np.int64)
     words[found["word"].to_numpy()] = found["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(words)
+    # one row, which every task gets as a constant
+    table = ids.sparkSession.createDataFrame(pa.table({"words": pa.array([words])})).scalar()
 
-    def listed(digests: pd.Series) -> pd.Series:
-        all_set = np.ones(len(digests), bool)
-        for probe in _PROBES:
-            place = digests.to_numpy().view(np.uint64) >> np.uint64(probe) & np.uint64((1 << BITS) - 1)
-            all_set &= shared.value[place >> np.uint64(6)].view(np.uint64) >> (place & np.uint64(63)) & np.uint64(1) == 1
-        return pd.Series(all_set)
+    def listed(column: Column) -> Column:
+        places = [F.shiftrightunsigned(digest(column), probe).bitwiseAND((1 << BITS) - 1) for probe in _PROBES]
+        found = [F.get(table, F.shiftright(p, 6).cast("int")).bitwiseAND(_bit(p)) != 0 for p in places]
+        return column.isNotNull() & found[0] & found[1]
 
-    passes = F.pandas_udf(listed, "boolean")
-    return lambda column: column.isNotNull() & passes(digest(column))
+    return listed
 
 
 def without(rows: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
