@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The sieve has two to this power bits: 8 MB.
-BITS = 26
+#: The sieve has two to this power bits: 2 MB.
+BITS = 24
 _PROBES = (0, BITS)
 
 
