@@ -17,10 +17,27 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tabkit.plans import classify, colic, drift, files, outbreaks, phrases, repair, survey, wordcount
+from tabkit.plans import (
+    classify,
+    colic,
+    drift,
+    files,
+    outbreaks,
+    phrases,
+    record_repair,
+    release,
+    repair,
+    risks,
+    search_index,
+    survey,
+    wordcount,
+    worth,
+)
 
 # Public jobs: every function of these modules taking (spark, tables_dir).
-JOB_MODULES = (survey, repair, outbreaks, colic, drift, classify, wordcount, phrases, files)
+JOB_MODULES = (
+    survey, repair, record_repair, release, risks, outbreaks, colic, drift, classify, worth, wordcount, phrases, search_index, files,
+)
 JOB_NAMES = {
     "screening_report", "screening_dedup_report", "screening_rows_removed", "screening_complete_rows",
     "screening_shape", "screening_preview", "youngest_fifty", "contact_names", "contact_count",
@@ -37,6 +54,7 @@ JOB_NAMES = {
     "word_count", "tokenize", "top_words", "word_count_by_file", "file_token_totals", "vocabulary_size",
     "vocabulary_size_approx", "top_words_approx", "delimited_to_csv",
     "repaired_responses", "symptom_alerts", "onset_after_contact", "common_phrases", "feature_drift",
+    "repaired_records", "search_index", "risk_factors", "anonymous_release", "field_worth",
 }
 
 

@@ -54,8 +54,9 @@ def read_split_records(spark: SparkSession, path: str) -> DataFrame:
     return split_rows(labeled_rows(parse_record_lines(lines)))
 
 
-def numbers_and_codes(rows: DataFrame) -> DataFrame:
-    """``line_id``, side and label with the measurements as numbers and the codes as text."""
+def numbers_and_codes(rows: DataFrame, keep=()) -> DataFrame:
+    """``line_id``, side and label with the measurements as numbers and the codes as text.
+    Further columns named in ``keep`` stay."""
     number = lambda c: F.col(c) if dict(rows.dtypes)[c] == "double" else decimal_or_null(F.col(c))
     return rows.select(
         "line_id",
@@ -64,12 +65,13 @@ def numbers_and_codes(rows: DataFrame) -> DataFrame:
         (F.col(LABEL) == DIED).cast("double").alias(TARGET),
         *(number(c).alias(c) for c in MEASURED),
         *(F.coalesce(F.col(c), F.lit(MISSING_CATEGORY)).alias(c) for c in CODES),
+        *keep,
     )
 
 
-def with_features(rows: DataFrame) -> DataFrame:
+def with_features(rows: DataFrame, keep=()) -> DataFrame:
     """The rows of :func:`numbers_and_codes` with a vector of ``features``; medians and
-    categories are those of training rows."""
+    categories are those of training rows.  Further columns named in ``keep`` stay."""
     train = rows.where("is_train")
     medians = train.agg(*(F.percentile_approx(c, 0.5).alias(c) for c in MEASURED)).first().asDict()
     gaps = {f"{c}_missing": F.col(c).isNull().cast("double") for c in MEASURED}
@@ -82,7 +84,7 @@ def with_features(rows: DataFrame) -> DataFrame:
             VectorAssembler(inputCols=[*MEASURED, *gaps, *vectors], outputCol="features"),
         ]
     )
-    return stages.fit(filled(train)).transform(filled(rows)).select("is_train", LABEL, TARGET, "features")
+    return stages.fit(filled(train)).transform(filled(rows)).select("is_train", LABEL, TARGET, "features", *keep)
 
 
 def _scores(name: str, scored: DataFrame, predicted, score) -> DataFrame:

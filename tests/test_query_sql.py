@@ -2,10 +2,28 @@
 
 import pytest
 
-from tabkit.plans import classify, colic, drift, files, outbreaks, phrases, query_sql, query_sql_names, repair, survey, wordcount
+from tabkit.plans import (
+    classify,
+    colic,
+    drift,
+    files,
+    outbreaks,
+    phrases,
+    query_sql,
+    query_sql_names,
+    record_repair,
+    release,
+    repair,
+    risks,
+    search_index,
+    survey,
+    wordcount,
+)
 from tests.compare import assert_same_rows
 
-MODULES = (survey, repair, outbreaks, colic, drift, wordcount, phrases, classify, files)
+MODULES = (
+    survey, repair, record_repair, release, risks, outbreaks, colic, drift, wordcount, phrases, search_index, classify, files,
+)
 JOBS = {name: getattr(m, name) for name in query_sql_names() for m in MODULES if hasattr(m, name)}
 
 
