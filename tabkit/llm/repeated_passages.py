@@ -1,10 +1,10 @@
 """Removal of passages that repeat across documents.
 
-The search doubles the length that must repeat.  It begins with windows of half the
-length: of the half windows inside each full window the one with the smallest hash
-stands for it, so equal full windows have equal representatives and one in thirteen is
-enough.  Those found in one document only are dropped; around the others, windows are
-extended to twice the length and compared again.  What survives repeats in full.
+The search doubles the length that must repeat.  It begins with short windows: of those
+inside each full window the one with the smallest hash stands for it, so equal full windows
+have equal representatives and a few places of each text are enough.  Representatives found
+in one document only are dropped; where others stand, windows of twice the length are
+compared, and so on until the full length is reached or nothing repeats.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .sieve import sieve
 from .tables import written
 from .words import GRAPHIC, Words, bounded, lists, mixed, split_words, windows
 
@@ -30,13 +31,17 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values, np.r_[values[shift:], np.full(min(shift, len(values)), 2**64 - 1, np.uint64)][: len(values)])
 
 
-def _levels(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each place: the representative half window, the full window, and whether that
-    lies in one text."""
-    half = window // 2
-    short, _ = windows(words, half)
-    full, whole = windows(words, window)
-    return _least(mixed(short), window - half + 1), full, whole
+def window_lengths(window: int, shortest: int) -> list[int]:
+    """The lengths to compare, each at most twice the one before; the last is ``window``."""
+    lengths = [window]
+    while len(lengths) < 2 or -(-lengths[0] // 2) >= shortest:
+        lengths.insert(0, -(-lengths[0] // 2))
+    return lengths
+
+
+def _representatives(words: Words, length: int, window: int) -> np.ndarray:
+    """For each place: what stands for its full window among the windows of ``length``."""
+    return _least(mixed(windows(words, length)[0]), window - length + 1)
 
 
 def _kept(words: Words, i: int, removed: np.ndarray) -> str:
@@ -46,14 +51,14 @@ def _kept(words: Words, i: int, removed: np.ndarray) -> str:
     return hashlib.sha256(b" ".join([words.data[a:b].tobytes() for a, b in zip(words.starts[stay], words.ends[stay])])).hexdigest()
 
 
-def _first_level(window: int):
+def _first_level(length: int, window: int):
     def scan(batches):
         for batch in bounded(batches):
             words = split_words(batch.column("text"), GRAPHIC)
             n = batch.num_rows
-            short, _, whole = _levels(words, window)
+            _, whole = windows(words, window)
             text = np.repeat(np.arange(n), np.diff(words.bounds))[whole]
-            short = short[whole]
+            short = _representatives(words, length, window)[whole]
             new = np.ones(len(short), bool)
             new[1:] = (short[1:] != short[:-1]) | (text[1:] != text[:-1])
             # what tells two texts apart: the sum of their words' hashes by place
@@ -74,30 +79,54 @@ def _first_level(window: int):
                     pa.array([_kept(words, i, none) for i in range(n)]),
                     lists(short[new].view(np.int64), np.searchsorted(text[new], np.arange(n + 1)), pa.int64()),
                 ],
-                names=["doc_id", "n_words", "print_a", "print_b", "kept_sha256", "short"],
+                names=["doc_id", "n_words", "print_a", "print_b", "kept_sha256", "keys"],
             )
 
     return scan
 
 
-def _second_level(window: int):
+def _next_level(before: int, length: int, window: int):
+    """Windows of ``length`` where the representatives of length ``before`` are among the
+    text's ``keys``; those of full length with every place, shorter ones once per text."""
+
     def scan(batches):
         for batch in bounded(batches):
             words = split_words(batch.column("text"), GRAPHIC)
-            short, full, whole = _levels(words, window)
+            full, whole = windows(words, window)
+            short = _representatives(words, before, window)
+            key = full if length == window else _representatives(words, length, window)
             for i in range(batch.num_rows):
                 lo, hi = words.bounds[i], words.bounds[i + 1]
-                again = batch.column("short")[i].values.to_numpy().view(np.uint64)
+                again = batch.column("keys")[i].values.to_numpy().view(np.uint64)
                 at = np.flatnonzero(whole[lo:hi] & np.isin(short[lo:hi], again))
+                if length < window:
+                    at = at[np.unique(key[lo + at], return_index=True)[1]]
                 if len(at):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(full[lo + at].view(np.int64)), pa.repeat(batch.column("doc_id")[i], len(at)), pa.array(at.astype(np.int32))],
-                        names=["full", "doc_id", "start"],
+                        [pa.repeat(batch.column("doc_id")[i], len(at)), pa.array(key[lo + at].view(np.int64)), pa.array(at.astype(np.int32))],
+                        names=["doc_id", "key", "start"],
                     )
 
     return scan
 
 
+def _shared(rows: DataFrame, parts: int = 64) -> DataFrame:
+    """The rows whose ``key`` stands in several documents, with the ``first`` of these.
+
+    The rows of each key are dealt into parts by document, so that those of a very common
+    one are neither counted nor joined in one task.
+    """
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    ends = dealt.groupBy("key", "part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    several = (
+        ends.groupBy("key")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_list("part").alias("parts"))
+        .where("first < last")
+        .select("key", "first", F.explode("parts").alias("part"))
+    )
+    return dealt.join(several, ["key", "part"]).drop("part")
+
+
 def _remove(window: int):
     def scan(batches):
         for batch in bounded(batches):
@@ -117,42 +146,42 @@ def _remove(window: int):
     return scan
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, shortest: int = 12) -> DataFrame:
     """What is left of each document without passages that an earlier one has.
 
     ``docs`` has an integer ``doc_id``, which names one text, and ``text``; other columns
     are ignored.  A word is removed if it lies in ``window`` consecutive words that also
-    stand in a document with a smaller id.  Repeats within one document stay.
+    stand in a document with a smaller id.  Repeats within one document stay.  The search
+    begins with windows of ``shortest`` words or a few more, which doesn't change the result.
 
     Returns for every row ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``, the
     hash of the words left, joined by one space.  Null and empty texts have no words;
     rows without an id are neither searched nor changed.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_words long, print_a long, print_b long, kept_sha256 string, short array<long>"
-    base = written(texts.mapInArrow(_first_level(window), schema), "passages")
+    lengths = window_lengths(window, shortest)
+    schema = "doc_id long, n_words long, print_a long, print_b long, kept_sha256 string, keys array<long>"
+    base = written(texts.mapInArrow(_first_level(lengths[0], window), schema), "passages")
     # of equal texts only the first is searched; the others go as a whole
     same = ["n_words", "print_a", "print_b"]
     long_enough = base.where((F.col("n_words") >= window) & F.col("doc_id").isNotNull())
-    first = long_enough.groupBy(*same).agg(F.min(F.struct("doc_id", "short")).alias("first")).select("first.*")
-    short = written(first.select("doc_id", F.explode("short").alias("short")), "short")
-    again = short.groupBy("short").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("short")
-    candidates = written(
-        texts.join(short.join(again, "short").groupBy("doc_id").agg(F.collect_set("short").alias("short")), "doc_id"), "candidates"
-    )
-    full = written(candidates.mapInArrow(_second_level(window), "full long, doc_id long, start int"), "full")
-    earlier = full.groupBy("full").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    covered = (
-        full.join(earlier.select("full", "first"), "full")
-        .where("doc_id > first")
-        .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("starts"))
-    )
+    first = long_enough.groupBy(*same).agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("first.*")
+    found = written(first.select("doc_id", F.explode("keys").alias("key")), "windows")
+    candidates = texts
+    for before, length in zip(lengths, lengths[1:]):
+        again = written(_shared(found).groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "repeated")
+        # only texts that may hold a repeated window are moved
+        suspect = candidates.where(sieve(again.select("doc_id"))(F.col("doc_id"))).select("doc_id", "text")
+        candidates = written(suspect.join(again, "doc_id"), "candidates")
+        found = written(candidates.mapInArrow(_next_level(before, length, window), "doc_id long, key long, start int"), "windows")
+        if found.isEmpty():
+            break
+    covered = _shared(found).where("doc_id > first").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     cut = candidates.select("doc_id", "text").join(covered, "doc_id").mapInArrow(_remove(window), "doc_id long, n_removed long, left_sha256 string")
     firsts = long_enough.groupBy(*same).agg(F.min("doc_id").alias("first")).select(F.col("first"), *(F.col(c).alias(f"_{c}") for c in same))
     copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
     return (
-        base.drop("short")
+        base.drop("keys")
         .join(firsts, [F.col(c) == F.col(f"_{c}") for c in same], "left")
         .join(cut.dropDuplicates(["doc_id"]), "doc_id", "left")
         .select(

@@ -102,15 +102,22 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0].text == "ü [secret]' x" and masked[5].text == "[secret]" and masked[3].text is None
 
 
-def test_repeated_passages(docs, nothing):
+def test_window_lengths_double():
+    assert repeated_passages.window_lengths(50, 12) == [13, 25, 50]
+    assert repeated_passages.window_lengths(200, 12) == [13, 25, 50, 100, 200]
+    assert repeated_passages.window_lengths(1, 12) == [1, 1]
+
+
+@pytest.mark.parametrize("window", [1, 3, 50, 130, 1000])
+def test_repeated_passages(docs, nothing, window):
     first: dict = {}
     split = {i: re.findall(SPACE, t or "") for i, t in DOCS if i}
     for i, w in split.items():
-        for k in range(len(w) - 49):
-            first.setdefault(tuple(w[k : k + 50]), i)
-    got = _by_id(repeated_passages.remove_repeated_passages(docs))
+        for k in range(len(w) - window + 1):
+            first.setdefault(tuple(w[k : k + window]), i)
+    got = _by_id(repeated_passages.remove_repeated_passages(docs, window))
     for i, w in split.items():
-        gone = {k + j for k in range(len(w) - 49) if first[tuple(w[k : k + 50])] < i for j in range(50)}
+        gone = {k + j for k in range(len(w) - window + 1) if first[tuple(w[k : k + window])] < i for j in range(window)}
         kept = " ".join(x for k, x in enumerate(w) if k not in gone)
         assert (got[i].n_removed, got[i].kept_sha256) == (len(gone), hashlib.sha256(kept.encode()).hexdigest()), i
     assert got[None].n_removed == 0
