@@ -20,7 +20,7 @@ def trimmed(text: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """Each run of white space made one space, and none at the ends."""
-    return F.btrim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.btrim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
 def without_accents(text: Column) -> Column:

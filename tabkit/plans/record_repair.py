@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit import storage
-from tabkit.functions.text import single_spaced
+from tabkit.functions.text import single_spaced, trimmed
 from tabkit.plans.colic import FIELD_COLUMNS
 from tabkit.sources.records import MISSING
 from tabkit.sources.tables import RECORD_LINES, read_table
 
-NUMBER_TEXT = r"\A[+-]?[0-9]+([.,][0-9]+)?\z"
+# A field that isn't a number: a sign, digits, and more digits after a point or comma.
+NO_NUMBER = r"(?<![^ ])(?![+-]?[0-9]+([.,][0-9]+)?(?![^ ]))[^ ]+"
 # Fields that aren't small whole-number codes.
 FIELD_TYPES = {
     "hospital_number": "bigint",
@@ -30,15 +31,18 @@ FIELD_TYPES = {
 }
 
 
-def number_text(field: Column) -> Column:
-    """A number as typed, with a decimal point and without zeros that only follow it;
-    null for any other text."""
-    return F.when(field.rlike(NUMBER_TEXT), F.regexp_replace(F.translate(field, ",", "."), r"\.0+\z", ""))
+def number_texts(fields: Column) -> Column:
+    """The numbers of a line of ``fields`` parted by single spaces, with decimal points and
+    without zeros that only follow them.  Any other field becomes the mark for missing ones.
+    The whole line is rewritten at once, which takes a fraction of the time per field."""
+    numbers = F.translate(F.regexp_replace(fields, NO_NUMBER, MISSING), ",", ".")
+    return F.split(F.regexp_replace(numbers, r"\.0+(?![^ ])", ""), " ")
 
 
 def number_value(text: Column, kind: str) -> Column:
-    """The value of a :func:`number_text` in a column of type ``kind``, or null if it
-    can't hold it."""
+    """The value of one of :func:`number_texts` in a column of type ``kind``, or null if it
+    is missing or the column can't hold it."""
+    text = F.nullif(text, F.lit(MISSING))
     if kind == "double":
         value = text.try_cast("double") + F.lit(0.0)  # no negative zero
         return F.when(F.abs(value) < float("inf"), value)
@@ -50,9 +54,10 @@ def read_fields(lines: DataFrame) -> DataFrame:
     typed record columns, and in ``unreadable`` the ``column`` and ``value`` of each field
     that became null without being marked as missing.  Only lines with all fields are
     records; the others have nulls in the record columns."""
-    split = lines.select("line_id", "line", F.split(single_spaced(F.col("line")), " ").alias("texts")).where("texts[0] != ''")
+    spaced = lines.where(trimmed(F.col("line")) != "").select("line_id", "line", single_spaced(F.col("line")).alias("spaced"))
+    split = spaced.select("line_id", "line", F.split("spaced", " ").alias("texts"), number_texts(F.col("spaced")).alias("numbers"))
     whole = F.size("texts") == len(FIELD_COLUMNS)
-    numbers = split.withColumn("numbers", F.when(whole, F.transform("texts", number_text)))
+    numbers = split.withColumn("numbers", F.when(whole, F.col("numbers")))
     typed = numbers.select(
         "line_id",
         "line",
