@@ -31,6 +31,12 @@ _CHUNK = 1 << 16
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there.  Spark's names for
+    S3, ``s3a`` and ``s3n``, are those of its connectors; Arrow knows only ``s3``."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", path))
+
+
 def _record(page: dict, date: str) -> bytes:
     payload = (page["html"] or "").encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -64,7 +70,7 @@ def _dictionary(records: list[bytes], size: int) -> zstandard.ZstdCompressionDic
 def _writer(folder: str, date: str, dictionary_bytes: int, sample_bytes: int, file_bytes: int):
     def write(batches):
         pages = (page for batch in bounded(batches, "html") for page in batch.to_pylist())
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root)
         waiting: list[bytes] = []
         more = True
@@ -157,7 +163,7 @@ def _read(batches):
     page = lambda head, name: int(found[1]) if (found := re.match(r"<urn:page:(-?\d+)>", head.get(name, ""))) else None
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            store, name = fs.FileSystem.from_uri(path)
+            store, name = open_store(path)
             rows = []
             with store.open_input_file(name) as source:
                 for head, block in records(source):

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .tables import written
 from .words import ALPHANUMERIC, Words, bounded, lists, mixed, split_words
 
 _TABLE_BITS = 20
@@ -133,7 +134,7 @@ def _search(index_of, id_type: pa.DataType | None = None):
 
 
 def find_test_passages(
-    docs: DataFrame, items: DataFrame, window: int = 13, block_chars: int = 32_000_000
+    docs: DataFrame, items: DataFrame, window: int = 13, block_chars: int = 8_000_000
 ) -> DataFrame:
     """Where passages of test items occur in documents.
 
@@ -147,8 +148,9 @@ def find_test_passages(
     ``item_ids`` found.  Null and empty texts have no words; an item with a null id
     counts under the id ``''``.  An empty item table finds nothing.
 
-    Items are searched for in blocks of about ``block_chars`` characters, so what a task
-    holds doesn't grow with the number of items.
+    Items are searched for in blocks of about ``block_chars`` characters, one after the
+    other, so neither what a task holds nor what the driver builds grows with the number of
+    items.  A million characters take about 90 MB while their index is built.
     """
     spark = docs.sparkSession
     items = items.select(
@@ -163,9 +165,12 @@ def find_test_passages(
     for k in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == k).collect()
         index = spark.sparkContext.broadcast(build_index([(r.item_id, r.text) for r in block], window))
-        parts.append(narrow.mapInArrow(_search(index), schema))
-    if len(parts) == 1:
-        return parts[0].drop("text_key")
+        found = narrow.mapInArrow(_search(index), schema)
+        if n_blocks == 1:
+            return found.drop("text_key")
+        # the first block's rows stand for all documents, later ones add what they find
+        parts.append(written(found if k == 0 else found.where(F.size("item_ids") > 0), "test_passages"))
+        index.destroy()
     return _merged(parts)
 
 
@@ -173,7 +178,6 @@ def _merged(parts: list[DataFrame]) -> DataFrame:
     """One row per document row from the results of several item blocks."""
     rest = (
         reduce(DataFrame.unionAll, parts[1:])
-        .where(F.size("item_ids") > 0)
         .groupBy("doc_id", "text_key")
         .agg(
             F.flatten(F.collect_set(F.arrays_zip("starts", "ends"))).alias("more"),
