@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit import storage
 from tabkit.functions.casts import decimal_or_null
 from tabkit.operators.features import MISSING_CATEGORY, label_codes
 from tabkit.operators.metrics import roc_auc
@@ -99,8 +100,18 @@ def _network_scores(train: DataFrame, test: DataFrame) -> DataFrame:
     return _scores(NETWORK, model.transform(test.select(*NETWORK_INPUTS)), decoded_label(model, "prediction"), died)
 
 
+def fitted(name: str, train: DataFrame):
+    """The rival ``name`` trained on ``train``, saved and loaded again.  Some models come out
+    of training with a summary that refers to the session, and Spark can't send that to its
+    tasks once the session has observed a query; a loaded model has none."""
+    model = RIVALS[name]().fit(train)
+    folder = storage.fresh_folder(train.sparkSession, "work", name)
+    model.write().save(folder)
+    return type(model).load(folder)
+
+
 def _rival_scores(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
-    scored = RIVALS[name]().fit(train).transform(test)
+    scored = fitted(name, train).transform(test)
     predicted = F.when(F.col("prediction") == 1.0, DIED).otherwise(LIVED)
     return _scores(name, scored, predicted, F.element_at(vector_to_array(F.col("probability")), 2))
 

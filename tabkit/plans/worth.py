@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.plans.colic import KEPT_OUTCOMES, LABEL, PREPARED_COLUMNS, load_prepared, split_rows
-from tabkit.plans.compare import DIED, LIVED, RIVALS, numbers_and_codes, with_features
+from tabkit.plans.compare import DIED, LIVED, fitted, numbers_and_codes, with_features
 from tabkit.storage import written
 
 FIELDS = tuple(c for c in PREPARED_COLUMNS if c not in ("line_id", LABEL))
@@ -62,7 +62,7 @@ def worth(rows: DataFrame) -> DataFrame:
     else:
         train = rows.where("is_train").withColumn("field", F.lit(None).cast("string"))
         featured = written(with_features(numbers_and_codes(train.unionByName(test), ["field"]), ["field"]), "record_features")
-        model = RIVALS["random_forest"]().fit(featured.where("is_train"))
+        model = fitted("random_forest", featured.where("is_train"))
         predicted = F.when(F.col("prediction") == 1.0, DIED).otherwise(LIVED)
         scored = model.transform(featured.where("not is_train")).withColumn("predicted", predicted)
     right = F.count_if(F.col(LABEL) == F.col("predicted"))

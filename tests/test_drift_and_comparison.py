@@ -5,6 +5,9 @@ import math
 import random
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tabkit import storage
 from tabkit.plans import compare, drift
@@ -51,6 +54,15 @@ def test_rivals_learn_what_the_network_does_not_see(spark):
     assert all(got[name].accuracy == got[name].auc == 1.0 for name in compare.RIVALS)
 
 
+def test_models_score_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    rows = [(float(i % 2), Vectors.dense(i % 2, i % 5)) for i in range(40)]
+    train = spark.createDataFrame(rows, [compare.TARGET, "features"])
+    for name in compare.RIVALS:
+        assert compare.fitted(name, train).transform(train).where(f"prediction = {compare.TARGET}").count() == 40
+
+
 def test_categories_and_medians_come_from_training_rows(spark):
     pick = random.Random(2)
     lines = spark.createDataFrame([(_record(pick, 1 + i % 2),) for i in range(40)], "line string").selectExpr("line", "line as line_id")
