@@ -94,7 +94,8 @@ def follow_up(responses: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     contacts = answers.where("contact").groupBy("person").agg(F.min("submitted_at").alias("first_contact"))
     later = F.unix_micros("submitted_at") - F.unix_micros("first_contact")
     followed = (
-        answers.join(contacts, "person")
+        # merged: people with a contact grow with the survey, too many to broadcast
+        answers.join(contacts.hint("merge"), "person")
         .where(later.between(0, days * MICROS_PER_DAY))
         # dealt out anew, so that Spark may split the join of a very common name
         .repartition("person", "response_id")

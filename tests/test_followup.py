@@ -79,6 +79,12 @@ def test_both_ends_of_the_fourteen_days_count(spark):
     ]
 
 
+def test_people_with_a_contact_do_not_pass_through_the_driver(spark):
+    got = outbreaks.follow_up(_survey(spark, {"name": "Ana", "contact": "Si"}, {"name": "Eva"}))
+    assert len(got.collect()) == 1
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_call_lists_from_an_export(spark):
     people = [{"clinic": "Norte" if i % 9 else "sur ", "contact": "Si", "cancer": "Si" if i % 3 else "No", "fever": "Si" if i % 2 else "No"} for i in range(300)]
     survey = _survey(spark, *people, {"name": None, "contact": "Si"}, {"fever": "no"})
