@@ -38,6 +38,9 @@ CODES = tuple(c for c in PREPARED_COLUMNS if c not in (*MEASURED, "line_id", LAB
 MAJORITY = "majority"
 NETWORK = "network"
 TARGET = "died"
+# Training rows that one task reads, and the fewest tasks of a fit.
+TASK_ROWS = 50_000
+LEAST_TASKS = 8
 
 _INPUTS = {"featuresCol": "features", "labelCol": TARGET}
 RIVALS = {
@@ -70,10 +73,21 @@ def numbers_and_codes(rows: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def with_features(rows: DataFrame, keep=()) -> DataFrame:
-    """The rows of :func:`numbers_and_codes` with a vector of ``features``; medians and
-    categories are those of training rows.  Further columns named in ``keep`` stay."""
-    train = rows.where("is_train")
+def dealt(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The same rows, about ``task_rows`` to a task however their files are cut.
+
+    A row's place follows from its ``line_id`` and, among equal rows, its number, so a line
+    that occurs very often is spread as well, and a fit sees the same rows in the same order
+    each time."""
+    parts = max(LEAST_TASKS, rows.count() // task_rows + 1)
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return each.repartition(parts, "line_id", "_copy").sortWithinPartitions("line_id", "_copy").select(*rows.columns)
+
+
+def learned_features(train: DataFrame):
+    """A function that gives rows of :func:`numbers_and_codes` a vector of ``features``, by the
+    medians and categories of ``train``.  Columns named in its second argument stay."""
     medians = train.agg(*(F.percentile_approx(c, 0.5).alias(c) for c in MEASURED)).first().asDict()
     gaps = {f"{c}_missing": F.col(c).isNull().cast("double") for c in MEASURED}
     filled = lambda df: df.withColumns(gaps).fillna({c: m if m is not None else 0.0 for c, m in medians.items()})
@@ -85,7 +99,14 @@ def with_features(rows: DataFrame, keep=()) -> DataFrame:
             VectorAssembler(inputCols=[*MEASURED, *gaps, *vectors], outputCol="features"),
         ]
     )
-    return stages.fit(filled(train)).transform(filled(rows)).select("is_train", LABEL, TARGET, "features", *keep)
+    fit = stages.fit(filled(train))
+    return lambda rows, keep=(): fit.transform(filled(rows)).select("is_train", LABEL, TARGET, "features", *keep)
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`numbers_and_codes` with a vector of ``features``; medians and
+    categories are those of training rows."""
+    return learned_features(rows.where("is_train"))(rows)
 
 
 def _scores(name: str, scored: DataFrame, predicted, score) -> DataFrame:

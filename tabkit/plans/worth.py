@@ -7,11 +7,12 @@ relies on that field.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.plans.colic import KEPT_OUTCOMES, LABEL, PREPARED_COLUMNS, load_prepared, split_rows
-from tabkit.plans.compare import DIED, LIVED, fitted, numbers_and_codes, with_features
+from tabkit.plans.compare import DIED, LIVED, dealt, fitted, learned_features, numbers_and_codes
 from tabkit.storage import written
 
 FIELDS = tuple(c for c in PREPARED_COLUMNS if c not in ("line_id", LABEL))
@@ -42,7 +43,8 @@ def with_shuffled(rows: DataFrame) -> DataFrame:
     field shuffled."""
     kinds = dict(rows.dtypes)
     swapped = {c: F.when(F.col("field") == c, F.col("value").cast(kinds[c])).otherwise(F.col(c)) for c in FIELDS}
-    other = rows.join(shuffled_fields(rows), "line_id").withColumns(swapped).drop("value")
+    # merged, since test rows are too many to broadcast although their files are small
+    other = rows.join(shuffled_fields(rows).hint("merge"), "line_id").withColumns(swapped).drop("value")
     return rows.withColumn("field", F.lit(None).cast("string")).unionByName(other)
 
 
@@ -60,11 +62,15 @@ def worth(rows: DataFrame) -> DataFrame:
     if len(labels) < len(KEPT_OUTCOMES):
         scored = test.withColumn("predicted", F.lit(next(iter(labels), LIVED)))
     else:
-        train = rows.where("is_train").withColumn("field", F.lit(None).cast("string"))
-        featured = written(with_features(numbers_and_codes(train.unionByName(test), ["field"]), ["field"]), "record_features")
-        model = fitted("random_forest", featured.where("is_train"))
+        train = numbers_and_codes(rows.where("is_train"))
+        features = learned_features(train)
+        dealt_out = features(dealt(train)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            model = fitted("random_forest", dealt_out)
+        finally:
+            dealt_out.unpersist()
         predicted = F.when(F.col("prediction") == 1.0, DIED).otherwise(LIVED)
-        scored = model.transform(featured.where("not is_train")).withColumn("predicted", predicted)
+        scored = model.transform(features(numbers_and_codes(test, ["field"]), ["field"])).withColumn("predicted", predicted)
     right = F.count_if(F.col(LABEL) == F.col("predicted"))
     found = {r["field"]: (r["n"], r["right"]) for r in scored.groupBy("field").agg(F.count(F.lit(1)).alias("n"), right.alias("right")).collect()}
     n, as_is = found.get(None, (0, 0))

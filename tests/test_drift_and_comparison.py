@@ -63,6 +63,14 @@ def test_models_score_after_an_observed_query(spark):
         assert compare.fitted(name, train).transform(train).where(f"prediction = {compare.TARGET}").count() == 40
 
 
+def test_training_rows_are_dealt_out_evenly(spark):
+    """Also from a single file, and if one line makes up half of them."""
+    rows = spark.range(1000).selectExpr("if(id < 500, 'same', cast(id as string)) as line_id", "id < 0 as is_train").coalesce(1)
+    parts = [len(p) for p in compare.dealt(rows, task_rows=100).rdd.glom().collect()]
+    assert len(parts) == 11 and sum(parts) == 1000 and max(parts) < 200
+    assert compare.dealt(rows).exceptAll(rows).count() == 0
+
+
 def test_categories_and_medians_come_from_training_rows(spark):
     pick = random.Random(2)
     lines = spark.createDataFrame([(_record(pick, 1 + i % 2),) for i in range(40)], "line string").selectExpr("line", "line as line_id")
