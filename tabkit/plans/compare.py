@@ -155,9 +155,10 @@ def compare(rows: DataFrame) -> DataFrame:
     if len(counts) < 2:
         scores += [constant(name) for name in (NETWORK, *RIVALS)]
     else:
-        featured = written(with_features(numbers_and_codes(rows)), "record_features")
-        train = featured.where("is_train").persist(StorageLevel.MEMORY_AND_DISK)
-        test = featured.where("not is_train")
+        coded = numbers_and_codes(rows)
+        features = learned_features(coded.where("is_train"))
+        train = features(dealt(coded.where("is_train"))).persist(StorageLevel.MEMORY_AND_DISK)
+        test = features(coded.where("not is_train"))
         side = lambda condition: rows.where(condition).drop("is_train", "bucket")
         fits = [lambda: _network_scores(side("is_train"), side("not is_train"))]
         fits += [lambda name=name: _rival_scores(name, train, test) for name in RIVALS]
