@@ -64,6 +64,13 @@ def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases(load_lines(spark, tables_dir))
 
 
+def file_words(lines: DataFrame) -> DataFrame:
+    """Every ``word`` of every ``line``, with the line's ``file_id``."""
+    words = lines.select("file_id", letter_words(F.col("line")).alias("words"))
+    # the outer explode keeps Spark from splitting each line once more to see if it has words
+    return words.select("file_id", F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
+
+
 def keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
     """The ``k`` words that best tell each file from the others.
 
@@ -71,11 +78,7 @@ def keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
     file times the log of how many times more files there are than ``files`` that have
     it, so words of every file are never listed.
     """
-    words = lines.select("file_id", letter_words(F.col("line")).alias("words"))
-    counts = written(
-        words.select("file_id", F.explode("words").alias("word")).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("count")),
-        "file_words",
-    )
+    counts = written(file_words(lines).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("count")), "file_words")
     all_files = lines.select("file_id").distinct().count()
     files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < all_files)
     score = F.round(F.col("count") * F.log(F.lit(float(all_files)) / F.col("files")), 6)

@@ -58,3 +58,10 @@ def test_a_file_without_an_id_is_an_error(spark):
     spark.createDataFrame([("x",)], "value string").write.text(folder)
     with pytest.raises(Exception, match="no file id"):
         phrases.folder_keywords(spark, folder, r"story-([0-9]+)").collect()
+
+
+def test_lines_are_split_into_words_once(spark):
+    lines = spark.createDataFrame([(1, "Sí, no"), (1, "7"), (2, None)], "file_id long, line string")
+    words = phrases.file_words(lines)
+    assert {tuple(r) for r in words.collect()} == {(1, "sí"), (1, "no")}
+    assert words._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
