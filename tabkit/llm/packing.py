@@ -30,6 +30,9 @@ TOKENIZER = "word_bpe_49k.json"
 
 #: Stands for a space among ids; no id is that large.
 _BREAK = b"\xff" * 4
+#: Words encoded at once, and how many of their parts are remembered: the tokenizer's
+#: answers and Python strings take far more memory than the ids.
+_LEARNT, _PARTS = 10_000, 50_000
 
 
 class TokenIds:
@@ -74,12 +77,14 @@ class TokenIds:
         distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self.words) > self.remembered:
             self._forget()
-        new = ~np.isin(distinct, self.words, assume_unique=True)
+        place = np.searchsorted(self.words, distinct)
+        new = place == len(self.words)
+        new[~new] = self.words[place[~new]] != distinct[~new]
         if new.any():
             data, at = found.data.tobytes(), first[new]
             spans = zip(found.starts[at].tolist(), found.ends[at].tolist())
             self._learn(distinct[new], [data[i:j].decode() for i, j in spans])
-        place = np.searchsorted(self.words, distinct)
+            place = np.searchsorted(self.words, distinct)
         starts, sizes = self.starts[place][which], self.sizes[place][which]
         ends = np.cumsum(np.r_[0, sizes])
         ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -87,9 +92,13 @@ class TokenIds:
         return [ids[i:j].tobytes() for i, j in zip(bounds, bounds[1:])]
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        coded = self._coded(" ".join(words))
-        if len(coded) != len(words):  # a word holds white space beyond ASCII
-            coded = [b"".join(self._coded(w)) for w in words]
+        coded: list[bytes] = []
+        for i in range(0, len(words), _LEARNT):
+            some = words[i : i + _LEARNT]
+            found = self._coded(" ".join(some))
+            if len(found) != len(some):  # a word holds white space beyond ASCII
+                found = [b"".join(self._coded(w)) for w in some]
+            coded += found
         sizes = np.array([len(c) // 4 for c in coded], np.int64)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(coded), "<u4")])
@@ -100,6 +109,8 @@ class TokenIds:
 
     def _coded(self, text: str) -> list[bytes]:
         """Ids of what stands between spaces."""
+        if len(self.parts) > _PARTS:
+            self.parts = {" ": _BREAK}
         found = self.pattern.findall(self.tokenizer.normalizer.normalize_str(text))
         new = list(set(found) - self.parts.keys())
         blocks = [new[i : i + 500] for i in range(0, len(new), 500)]
@@ -123,7 +134,7 @@ def _pieces(tokenizer: str, size: int, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer not in _ENCODERS:  # a worker process serves many tasks
             _ENCODERS[tokenizer] = TokenIds(tokenizer)
-        for batch in bounded(batches, max_bytes=4 << 20):
+        for batch in bounded(batches, max_bytes=1 << 20):
             rows = []
             for i, ids in enumerate(_ENCODERS[tokenizer].encode(batch.column("text"))):
                 ids += stop

@@ -1,5 +1,7 @@
 """Ids found word by word equal those of the tokenizer over the whole text."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -17,3 +19,13 @@ def test_ids_equal_the_tokenizers():
         for _ in range(2):
             assert [np.frombuffer(x, "<u4").tolist() for x in ids.encode(pa.array(texts))] == expected
     assert ids.encode(pa.array([], pa.string())) == []
+
+
+def test_parts_of_rare_words_are_not_kept():
+    ids = TokenIds(default_tokenizer())
+    letters = "abcdefghijklmnopqrst"
+    # 160,000 different words, made up for the test
+    words = ["".join(w) for w in product(letters, repeat=4)]
+    first = ids.encode(pa.array([" ".join(words)]))
+    assert len(ids.parts) < 70_000
+    assert ids.encode(pa.array([" ".join(words)])) == first
