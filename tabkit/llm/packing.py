@@ -32,7 +32,7 @@ TOKENIZER = "word_bpe_49k.json"
 _BREAK = b"\xff" * 4
 #: Words encoded at once, and how many of their parts are remembered: the tokenizer's
 #: answers and Python strings take far more memory than the ids.
-_LEARNT, _PARTS = 10_000, 50_000
+_LEARNT, _PARTS = 10_000, 100_000
 
 
 class TokenIds:
@@ -112,7 +112,7 @@ class TokenIds:
         if len(self.parts) > _PARTS:
             self.parts = {" ": _BREAK}
         found = self.pattern.findall(self.tokenizer.normalizer.normalize_str(text))
-        new = list(set(found) - self.parts.keys())
+        new = [part for part in set(found) if part not in self.parts]
         blocks = [new[i : i + 500] for i in range(0, len(new), 500)]
         for block, coded in zip(blocks, self.tokenizer.encode_batch([" ".join(b) for b in blocks], add_special_tokens=False)):
             ids, at = np.array(coded.ids, "<u4").tobytes(), np.array(coded.word_ids)
@@ -134,7 +134,7 @@ def _pieces(tokenizer: str, size: int, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer not in _ENCODERS:  # a worker process serves many tasks
             _ENCODERS[tokenizer] = TokenIds(tokenizer)
-        for batch in bounded(batches, max_bytes=1 << 20):
+        for batch in bounded(batches, max_bytes=4 << 20):
             rows = []
             for i, ids in enumerate(_ENCODERS[tokenizer].encode(batch.column("text"))):
                 ids += stop
