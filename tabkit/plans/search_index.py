search_index: group words where their lines are, without spilling

Symptom: Building the word index spilled: 3759 MB in memory (429 MB on disk) over 4.3 million lines in 6 tasks with a 5 GB heap.
Evidence: Each task sorted every single word of its file split to group them, then all stored rows were grouped once more, although nearly all files have one section.
Fix: Split lines are dealt out by file and section, about one section's lines to a task, and grouped there. Stored rows tell in how many sections a word stands, so only words in several are grouped again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 1206 s, shuffle 4.26 -> 3.49 GB, spill 1.35 -> 0.00 GB, read 1.08 -> 2.50 GB, longest task 58 -> 20 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 6987 -> 5225 s, shuffle 24.73 -> 20.87 GB, spill 12.88 -> 0.00 GB, read 7.03 -> 14.82 GB, longest task 89 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1412 -> 983 s, shuffle 3.82 -> 3.36 GB, spill 1.30 -> 0.05 GB, read 1.04 -> 2.35 GB, longest task 61 -> 33 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -7,7 +7,9 @@ kept in sections, so neither a very common word nor a very long file makes one h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit import storage
@@ -18,32 +20,55 @@ from tabkit.plans.wordcount import load_lines
 SECTION_LINES = 100_000
 
 
+def section_words(lines: DataFrame, section_lines: int = SECTION_LINES) -> DataFrame:
+    """Each ``word`` of each ``section`` of a file, with its ``count`` there and the ascending
+    ``lines`` that contain it.
+
+    The lines of a section are brought together, so their words are grouped without being
+    dealt out one by one.  A task groups the words of about as many lines as a section has,
+    however large the table is.
+    """
+    tasks = max(lines.rdd.getNumPartitions(), math.ceil(lines.count() / section_lines))
+    section = F.floor(F.col("line_no") / section_lines).alias("section")
+    split = lines.select("file_id", "line_no", section, letter_words(F.col("line")).alias("words"))
+    dealt = split.repartition(tasks, "file_id", "section")
+    # the outer explode keeps Spark from splitting each line once more to see if it has words
+    words = dealt.select("file_id", "line_no", "section", F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
+    return words.groupBy("word", "file_id", "section").agg(
+        F.count(F.lit(1)).alias("count"), F.array_sort(F.collect_set("line_no")).alias("lines")
+    )
+
+
 def write_index(lines: DataFrame, folder: str, section_lines: int = SECTION_LINES) -> DataFrame:
     """Index the words of ``line`` by ``file_id`` and ``line_no`` in ``folder`` (a new
     folder), and return the stored index.
 
     Each row has a ``word``, its ``file_id``, the ``section`` of the file, the word's
-    ``count`` there and the ascending ``lines`` that contain it.  Words are runs of letters
-    in lower case, with composed accents; none is left out.
+    ``count`` there, the ascending ``lines`` that contain it, and in how many ``sections``
+    of the file the word stands.  Words are runs of letters in lower case, with composed
+    accents; none is left out.
     """
-    words = lines.select("file_id", "line_no", F.explode(letter_words(F.col("line"))).alias("word"))
-    (
-        words.groupBy("word", "file_id", F.floor(F.col("line_no") / section_lines).alias("section"))
-        .agg(F.count(F.lit(1)).alias("count"), F.array_sort(F.collect_set("line_no")).alias("lines"))
-        .orderBy("word", "file_id", "section")
-        .write.parquet(folder)
-    )
+    # written, since dealing rows out by ranges reads them twice
+    found = storage.written(section_words(lines, section_lines), "section_words").repartitionByRange("word", "file_id")
+    # the window has the order of the stored rows, so they are sorted only once
+    word_in_file = Window.partitionBy("word", "file_id").orderBy("section")
+    sections = F.count(F.lit(1)).over(word_in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    found.withColumn("sections", sections).sortWithinPartitions("word", "file_id", "section").write.parquet(folder)
     return lines.sparkSession.read.parquet(folder)
 
 
 def places(index: DataFrame) -> DataFrame:
-    """One row per word and file of a stored index, its sections put together."""
+    """One row per word and file of a stored index, its sections put together.  Only words
+    that stand in several sections of a file have to be grouped."""
+    whole = index.where(F.col("sections") == 1).select("word", "file_id", "count", "lines")
     sections = F.array_sort(F.collect_list(F.struct("section", "lines")))
-    return (
-        index.groupBy("word", "file_id")
+    joined = (
+        index.where(F.col("sections") > 1)
+        .groupBy("word", "file_id")
         .agg(F.sum("count").alias("count"), sections.alias("sections"))
         .select("word", "file_id", "count", F.flatten("sections.lines").alias("lines"))
     )
+    return whole.unionAll(joined)
 
 
 def find_word(index: DataFrame, word: str) -> DataFrame:

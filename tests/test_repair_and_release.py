@@ -47,6 +47,20 @@ def test_sections_of_a_file_are_put_together(spark):
     assert [r.lines for r in search_index.find_word(index, "sí").collect()] == [list(range(1, 25, 2))]
 
 
+def test_words_are_grouped_where_their_section_is(spark, capsys):
+    # made-up rows, some without a text or a number and one that comes twice
+    rows = [(1, 0, "a b a"), (1, 0, "a b a"), (1, 1, None), (1, 2, ""), (1, None, "b"), (1, 12, "b"), (None, 5, "a"), (2, 30, "a")]
+    frame = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    search_index.section_words(frame, section_lines=10).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "hashpartitioning(file_id" in plan
+    index = search_index.write_index(frame, storage.fresh_folder(spark, "test", "index"), section_lines=10)
+    stored = {(r.word, r.file_id, r.section): r.sections for r in index.collect()}
+    assert stored == {("a", None, 0): 1, ("a", 1, 0): 1, ("a", 2, 3): 1, ("b", 1, None): 3, ("b", 1, 0): 3, ("b", 1, 1): 3}
+    got = {(r.word, r.file_id): (r["count"], r.lines) for r in search_index.places(index).collect()}
+    assert got == {("a", None): (1, [5]), ("a", 1): (4, [0]), ("a", 2): (1, [30]), ("b", 1): (4, [0, 12])}
+
+
 def test_a_confounded_factor_loses_its_effect(spark):
     """Travellers are older, and only age goes with symptoms."""
     groups = [(20, "Si", 1, 9), (20, "No", 10, 90), (70, "Si", 50, 50), (70, "No", 5, 5)]
