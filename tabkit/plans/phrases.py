file_keywords: read the text files once

Symptom: The text files were read a second time in full, after their words had been counted.
Evidence: That second scan only counted the files; over 0.06 GB it took 564 tasks and 1.35 million lines.
Fix: Each file now has one row for its line ends among the word counts, and these rows are counted while the counts are written.
Effect: at 1 GB of input CPU 1587 -> 1582 s, shuffle 2.78 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.89 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 806 -> 806 MB; at 6 GB of input CPU 6814 -> 6696 s, shuffle 19.76 -> 19.75 GB, spill 0.42 -> 0.42 GB, read 18.37 -> 11.85 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1453 -> 1361 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 1.86 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -6,7 +6,7 @@ separates them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions.names_text import composed
@@ -64,11 +64,15 @@ def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases(load_lines(spark, tables_dir))
 
 
-def file_words(lines: DataFrame) -> DataFrame:
-    """Every ``word`` of every ``line``, with the line's ``file_id``."""
-    words = lines.select("file_id", letter_words(F.col("line")).alias("words"))
+def file_words(lines: DataFrame, line_ends: bool = False) -> DataFrame:
+    """Every ``word`` of every ``line``, with the line's ``file_id``.  With ``line_ends`` a null
+    word ends each line, so that files without words have rows too."""
+    words = letter_words(F.col("line"))
+    if line_ends:
+        words = F.array_append(words, F.lit(None).cast("string"))
     # the outer explode keeps Spark from splitting each line once more to see if it has words
-    return words.select("file_id", F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
+    found = lines.select("file_id", words.alias("words")).select("file_id", F.explode_outer("words").alias("word"))
+    return found if line_ends else found.where(F.col("word").isNotNull())
 
 
 def keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
@@ -77,9 +81,15 @@ def keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
     ``lines`` has a ``file_id`` and a ``line``.  A word's ``score`` is its ``count`` in the
     file times the log of how many times more files there are than ``files`` that have
     it, so words of every file are never listed.
+
+    The lines are read once: the files are counted while their words are written, by the
+    one row that each file has for its line ends.
     """
-    counts = written(file_words(lines).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("count")), "file_words")
-    all_files = lines.select("file_id").distinct().count()
+    counts = file_words(lines, line_ends=True).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("count"))
+    seen = Observation()
+    counts = written(counts.observe(seen, F.count_if(F.col("word").isNull()).alias("files")), "file_words")
+    counts = counts.where(F.col("word").isNotNull())
+    all_files = seen.get["files"]
     files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < all_files)
     score = F.round(F.col("count") * F.log(F.lit(float(all_files)) / F.col("files")), 6)
     scored = counts.join(files, "word").withColumn("score", score)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabkit import storage
 from tabkit.plans import phrases
@@ -65,3 +66,27 @@ def test_lines_are_split_into_words_once(spark):
     words = phrases.file_words(lines)
     assert {tuple(r) for r in words.collect()} == {(1, "sí"), (1, "no")}
     assert words._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_keywords_read_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        read.add(1)
+        return number
+
+    # made-up lines: one file has no id, one has no word, one line comes twice
+    rows = [(1, "pez sol"), (1, "pez sol"), (None, "sol"), (2, None), (2, "7"), (2, "")]
+    lines = spark.createDataFrame(rows, "file_id long, line string").withColumn("file_id", counted("file_id"))
+    got = {(r.file_id, r["rank"]): (r.word, r["count"], r.files, r.score) for r in phrases.keywords(lines).collect()}
+    assert got == {
+        (1, 1): ("pez", 2, 1, round(2 * math.log(3), 6)),
+        (1, 2): ("sol", 2, 2, round(2 * math.log(1.5), 6)),
+        (None, 1): ("sol", 1, 2, round(math.log(1.5), 6)),
+    }
+    assert read.value == len(rows)
+
+
+def test_no_keywords_in_an_empty_table(spark):
+    assert phrases.keywords(spark.createDataFrame([], "file_id long, line string")).isEmpty()
