search_index: keep full sections of long files apart

Symptom: Over 13.5 million lines, grouping words still spilled 470 MB in memory (22 MB on disk), with six tasks sharing a 5 GB heap.
Evidence: A task got a full section's lines on average, so several full sections of a long file could meet in one task, on top of short files.
Fix: Lines are dealt out to four times as many tasks, a quarter of a section's lines to each on average.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 1206 s, shuffle 4.26 -> 3.49 GB, spill 1.35 -> 0.00 GB, read 1.08 -> 2.50 GB, longest task 58 -> 20 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 6987 -> 5225 s, shuffle 24.73 -> 20.87 GB, spill 12.88 -> 0.00 GB, read 7.03 -> 14.82 GB, longest task 89 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1412 -> 983 s, shuffle 3.82 -> 3.36 GB, spill 1.30 -> 0.05 GB, read 1.04 -> 2.35 GB, longest task 61 -> 33 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -25,10 +25,10 @@ def section_words(lines: DataFrame, section_lines: int = SECTION_LINES) -> DataF
     ``lines`` that contain it.
 
     The lines of a section are brought together, so their words are grouped without being
-    dealt out one by one.  A task groups the words of about as many lines as a section has,
-    however large the table is.
+    dealt out one by one.  However large the table is, a task gets a quarter of a section's
+    lines on average, so that full sections of long files seldom meet in one task.
     """
-    tasks = max(lines.rdd.getNumPartitions(), math.ceil(lines.count() / section_lines))
+    tasks = max(lines.rdd.getNumPartitions(), math.ceil(4 * lines.count() / section_lines))
     section = F.floor(F.col("line_no") / section_lines).alias("section")
     split = lines.select("file_id", "line_no", section, letter_words(F.col("line")).alias("words"))
     dealt = split.repartition(tasks, "file_id", "section")
